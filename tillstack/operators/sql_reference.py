@@ -1,0 +1,41 @@
+"""Plain SQL statements of what the deterministic jobs compute, for cross-checking.
+
+Each ``<name>.sql`` file beside this module states one job's result over the input tables
+``invoice_lines``, ``invoice_feed`` and ``user_rollup`` in the DuckDB dialect, written
+independently of the DataFrame code.  Files may use the named steps of
+``sales_detail_steps.sql`` (raw_dedup, flagged, valid, sales_detail, daily, users,
+monthly); :func:`reference_query` puts those steps in front.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+STEPS_FILE = "sales_detail_steps.sql"
+
+
+def _read(name: str) -> str:
+    return resources.files(__package__).joinpath(name).read_text(encoding="utf-8")
+
+
+def available() -> list[str]:
+    """Names of the jobs that have a reference statement."""
+    return sorted(
+        p.name[: -len(".sql")]
+        for p in resources.files(__package__).iterdir()
+        if p.name.endswith(".sql") and p.name != STEPS_FILE
+    )
+
+
+def reference_query(name: str) -> str:
+    """The complete reference statement of job ``name``."""
+    return with_steps(_read(f"{name}.sql"))
+
+
+def with_steps(statement: str) -> str:
+    """Put the named sales-detail steps in front of a statement that uses them."""
+    steps = _read(STEPS_FILE)
+    body = "\n".join(line for line in statement.splitlines() if not line.startswith("--")).strip()
+    if body[:4].upper() == "WITH":
+        return f"WITH {steps.strip()},\n{body[4:].lstrip()}"
+    return f"WITH {steps.strip()}\n{body}"

@@ -125,7 +125,9 @@ def product_summary(detail: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("customer_count"),
         (F.sum("unit_price").cast("double") / F.count("unit_price")).alias("avg_unit_price"),
     )
-    return figures.join(_product_description(detail), ["stock_code"], "left").select(
+    names = _product_description(detail).withColumnRenamed("stock_code", "code")
+    joined = figures.join(names, figures["stock_code"].eqNullSafe(names["code"]), "left")
+    return joined.select(
         "stock_code",
         "description",
         "total_quantity",
