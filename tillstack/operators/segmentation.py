@@ -83,12 +83,15 @@ def nearest_centre(centres: Sequence[Sequence[float]], cols: Sequence[str] = Z_C
     if not centres:
         return F.lit(None).cast("int")
     if len(centres) == 1:
-        return F.lit(0)
-    candidates = []
-    for i, c in enumerate(centres):
-        dist = sum(((F.col(col) - F.lit(float(v))) ** 2 for col, v in zip(cols, c)), F.lit(0.0))
-        candidates.append(F.struct(dist.alias("d"), F.lit(i).alias("i")))
-    return F.least(*candidates)["i"]
+        nearest = F.lit(0)
+    else:
+        candidates = []
+        for i, c in enumerate(centres):
+            dist = sum(((F.col(col) - F.lit(float(v))) ** 2 for col, v in zip(cols, c)), F.lit(0.0))
+            candidates.append(F.struct(dist.alias("d"), F.lit(i).alias("i")))
+        nearest = F.least(*candidates)["i"]
+    # A point with a missing coordinate has no distance and no cluster.
+    return F.when(_complete(None, cols), nearest)
 
 
 def _kmeans_centres(points: DataFrame, k: int, seed: int, max_iter: int, tol: float) -> list[list[float]]:
@@ -139,10 +142,12 @@ def fit_clusters(
     z = standardize_features(users, id_columns, keep)
     points = z.filter(F.col("z_r").isNotNull()).select(*Z_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if points.limit(1).count() == 0:
+        # MLlib needs at least k distinct points; with fewer, fit one cluster per point.
+        distinct_points = points.dropDuplicates().limit(k).count()
+        if distinct_points == 0:
             centres: list[list[float]] = []
         else:
-            centres = _kmeans_centres(points, k, seed, max_iter, tol)
+            centres = _kmeans_centres(points, min(k, distinct_points), seed, max_iter, tol)
             centres = _refine(points, centres, max_iter)
     finally:
         points.unpersist()
