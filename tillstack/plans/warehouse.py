@@ -211,7 +211,7 @@ def _finish_layer(
     checked = spark.createDataFrame(rows, checks.schema)
     if not all(r["passed"] for r in rows):
         raise LayerCheckFailed(layer, checked)
-    checked.write.mode("overwrite").parquet(_manifest_path(root, layer))
+    checked.coalesce(1).write.mode("overwrite").parquet(_manifest_path(root, layer))
     return spark.read.parquet(_manifest_path(root, layer))
 
 
