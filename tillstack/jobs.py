@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstack.operators import cleaning, metrics, quality, segmentation, summaries
 from tillstack.plans import warehouse
-from tillstack.plans.workspace import fresh_folder
+from tillstack.plans.workspace import fresh_folder, shared_folder
 from tillstack.schema import SURVIVOR_ORDER
 from tillstack.sources import feed, sinks
 from tillstack.sources.tables import conform_raw, read_invoice_lines, read_table
@@ -39,6 +39,14 @@ def _stored_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "user_rollup")
 
 
+def _fitted_users(users: DataFrame) -> DataFrame:
+    # Clustering passes over the users several times (statistics, K-means, refinement,
+    # profile, labels); a reliable checkpoint in the shared folder cuts the lineage back
+    # to the raw lines, so each pass reads the small user table instead.
+    shared_folder(users.sparkSession)
+    return users.checkpoint(eager=True)
+
+
 def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.flag_returns(cleaning.dedup_lines(raw_lines(spark, data_dir)))
 
@@ -250,7 +258,7 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user z-scores and K-means cluster."""
-    assigned, _ = segmentation.fit_clusters(_users(spark, data_dir))
+    assigned, _ = segmentation.fit_clusters(_fitted_users(_users(spark, data_dir)))
     return assigned
 
 
@@ -267,12 +275,13 @@ def _store_segments(spark: SparkSession, segments: DataFrame, purpose: str) -> D
 
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """ads_rfm: users segmented by K-means, stored and registered for SQL."""
-    return _store_segments(spark, segmentation.rfm_segments(_users(spark, data_dir)), "rfm")
+    users = _fitted_users(_users(spark, data_dir))
+    return _store_segments(spark, segmentation.rfm_segments(users), "rfm")
 
 
 def rfm_segments_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers (all countries together) segmented by K-means."""
-    users = summaries.customer_summary_by_customer(_detail(spark, data_dir))
+    users = _fitted_users(summaries.customer_summary_by_customer(_detail(spark, data_dir)))
     return segmentation.rfm_segments(users, id_columns=("customer_id",))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstack.functions.calendar import calendar_parts, parse_invoice_time
@@ -33,23 +33,16 @@ def dedup_lines(
     NULLs last.  Because the order covers every column, the survivor is unique up to
     identical rows, whatever the partitioning.
 
-    The survivor is found with ``min`` over a struct of the sort columns, an aggregate that
-    Spark combines map-side before the shuffle: a key repeated on a third of all rows is
-    reduced to one candidate per input task, so no task receives a hot group whole.
+    Spark plans ``row_number() == 1`` with a partial window-group limit before the shuffle:
+    each input task keeps only its best line per key, so a key repeated on a third of all
+    rows reaches the shuffle as one row per task, never as a hot group.
     """
     keys = list(keys)
     first = [c for c in (order_by or SURVIVOR_ORDER) if c in raw.columns and c not in keys]
     rest = [c for c in raw.columns if c not in keys and c not in first]
-    sort_cols = first + rest
-    fields = []
-    for i, c in enumerate(sort_cols):
-        fields.append(F.col(c).isNull().alias(f"n{i}"))
-        fields.append(F.col(c).alias(f"v{i}"))
-    position = {c: i for i, c in enumerate(sort_cols)}
-    best = raw.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("best"))
-    return best.select(
-        *[F.col(c) if c in keys else F.col(f"best.v{position[c]}").alias(c) for c in raw.columns]
-    )
+    order = [F.col(c).asc_nulls_last() for c in first + rest]
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return raw.withColumn("_survivor", rank).filter(F.col("_survivor") == 1).drop("_survivor")
 
 
 def flag_returns(df: DataFrame, prefix: str = "C") -> DataFrame:
