@@ -5,8 +5,11 @@ several distinct counts of one rollup as an Expand followed by two hash aggregat
 combined map-side, so a customer or day holding a large share of the lines reaches the
 final aggregation as pre-reduced partial rows rather than as raw lines.
 
-The ``*_approx`` variants trade exactness of the distinct counts for a single hash
-aggregation with fixed-size HyperLogLog++ buffers and no Expand.
+The ``*_approx`` variants trade exactness of the distinct counts for one aggregation with
+bounded-size HyperLogLog sketches and no Expand.  The sketches (Apache DataSketches, built
+into Spark) keep an exact list of hashed values while a group is small and switch to a
+HyperLogLog array of 2^lg_k registers when it grows, so small counts are exact and large
+ones are within about 1% (lg_k = 14).
 """
 
 from __future__ import annotations
@@ -16,8 +19,13 @@ from pyspark.sql import functions as F
 
 from tillstack.functions.money import money_sum, per_unit_to_cent
 
-# Relative standard deviation of approximate distinct counts: well inside a 5% bound.
-APPROX_RSD = 0.01
+# Sketch size of approximate distinct counts: 2^14 registers, about 0.8% error.
+SKETCH_LG_K = 14
+
+
+def approx_distinct(col: str, lg_k: int = SKETCH_LG_K) -> Column:
+    """Aggregate: estimated number of distinct non-NULL values of ``col``."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
 
 
 def latest_sale_date(detail: DataFrame) -> Column:
@@ -138,13 +146,13 @@ def product_summary(detail: DataFrame) -> DataFrame:
     )
 
 
-def product_summary_approx(detail: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def product_summary_approx(detail: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Per product: exact units and revenue, approximate distinct invoices and customers."""
     return detail.groupBy("stock_code").agg(
         F.sum("quantity").cast("bigint").alias("total_quantity"),
         money_sum("amount").alias("total_amount"),
-        F.approx_count_distinct("invoice_no", rsd).alias("order_count"),
-        F.approx_count_distinct("customer_id", rsd).alias("customer_count"),
+        approx_distinct("invoice_no", lg_k).alias("order_count"),
+        approx_distinct("customer_id", lg_k).alias("customer_count"),
     )
 
 
@@ -187,14 +195,14 @@ def daily_summary(detail: DataFrame) -> DataFrame:
     return out.select("order_date", *_daily_parts(), *DAILY_COLUMNS[5:])
 
 
-def daily_summary_approx(detail: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def daily_summary_approx(detail: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """As daily_summary, with approximate distinct counts and exact sums."""
     out = detail.groupBy("order_date").agg(
-        F.approx_count_distinct("invoice_no", rsd).alias("order_count"),
+        approx_distinct("invoice_no", lg_k).alias("order_count"),
         money_sum("amount").alias("total_amount"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),
-        F.approx_count_distinct("stock_code", rsd).alias("product_count"),
-        F.approx_count_distinct("customer_id", rsd).alias("customer_count"),
+        approx_distinct("stock_code", lg_k).alias("product_count"),
+        approx_distinct("customer_id", lg_k).alias("customer_count"),
     )
     return out.select("order_date", *_daily_parts(), *DAILY_COLUMNS[5:])
 
