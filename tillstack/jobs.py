@@ -190,6 +190,12 @@ def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.top_countries(summaries.country_summary(_detail(spark, data_dir)))
 
 
+def returns_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product with returns: returned lines, units, credit and share of units sold."""
+    flagged = _flagged(spark, data_dir)
+    return metrics.returns_by_product(cleaning.return_lines(flagged), cleaning.clean_sales(flagged))
+
+
 def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer cohorts by first purchase month."""
     return metrics.cohort_summary(_detail(spark, data_dir))

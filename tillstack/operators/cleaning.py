@@ -125,10 +125,11 @@ def known_customers(df: DataFrame) -> DataFrame:
 def split_detail(
     raw: DataFrame, order_by: Sequence[str] | None = None
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Sales fact and returns from one deduplication, so each key lands in at most one.
+    """Sales fact and returns from one deduplication rule, so each key lands in at most one.
 
-    Returns the two DataFrames and the flagged, deduplicated lines they share; callers
-    writing both should persist the shared frame so the dedup shuffle runs once.
+    Returns the two DataFrames and the flagged, deduplicated lines they derive from.  The
+    return flag depends only on invoice_no, a deduplication key, so Catalyst moves each
+    side's flag filter below the deduplication and the two sides share no work.
     """
     flagged = flag_returns(dedup_lines(raw, order_by=order_by))
     return clean_sales(flagged), return_lines(flagged), flagged

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstack.functions.calendar import month_index
-from tillstack.functions.money import mean_to_cent, money_sum, per_unit_to_cent, percent
+from tillstack.functions.money import line_amount, mean_to_cent, money_sum, per_unit_to_cent, percent
 
 
 def monthly_trend(daily: DataFrame) -> DataFrame:
@@ -147,3 +147,33 @@ def trend_highlights(monthly: DataFrame) -> DataFrame:
         F.col("peak.month").alias("peak_month"),
         F.col("peak.amount").alias("peak_amount"),
     )
+
+
+def returns_by_product(returns: DataFrame, detail: DataFrame) -> DataFrame:
+    """Per product with return lines: returned lines, units and credit, units sold, share.
+
+    ``returns`` are the deduplicated return lines (negative quantities), ``detail`` the
+    sales fact table.  returned_quantity and credited_amount are the negated sums of the
+    return lines' quantities and amounts (amounts to the cent as for sales);
+    return_quantity_pct is returned units as a percentage of units sold, 0 when none were
+    sold.  Both sides are aggregated per product before the join, so the join meets at most
+    one row per product on each side.
+    """
+    returned = returns.groupBy("stock_code").agg(
+        F.count(F.lit(1)).alias("return_lines"),
+        (-F.sum("quantity")).cast("bigint").alias("returned_quantity"),
+        (-money_sum(line_amount(F.col("quantity"), F.col("unit_price")))).alias("credited_amount"),
+    )
+    sold = detail.groupBy(F.col("stock_code").alias("sold_code")).agg(
+        F.sum("quantity").cast("bigint").alias("sold_quantity")
+    )
+    joined = returned.join(sold, returned["stock_code"].eqNullSafe(sold["sold_code"]), "left")
+    sold_units = F.coalesce(F.col("sold_quantity"), F.lit(0).cast("bigint"))
+    return joined.select(
+        "stock_code",
+        "return_lines",
+        "returned_quantity",
+        "credited_amount",
+        sold_units.alias("sold_quantity"),
+        percent(F.coalesce(F.col("returned_quantity"), F.lit(0)), sold_units).alias("return_quantity_pct"),
+    )

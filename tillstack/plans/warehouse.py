@@ -16,7 +16,6 @@ from collections.abc import Callable, Mapping
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from tillstack.operators.cleaning import split_detail
 from tillstack.operators.metrics import monthly_trend, repurchase_rate, top_products
@@ -65,18 +64,16 @@ def load_raw_layer(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
 
 
 def clean_detail_layer(spark: SparkSession, ods: DataFrame, root: str) -> DataFrame:
-    """Store the sales fact and returns tables from one deduplication of the raw layer.
+    """Store the sales fact and returns tables of the raw layer; returns the stored sales.
 
-    Returns the stored sales fact table.
+    Both follow one deduplication rule.  The return flag depends only on the invoice number,
+    which is part of the deduplication key, so Spark applies each table's flag filter below
+    the deduplication: the two writes deduplicate disjoint sets of lines and together do the
+    work of one, with nothing cached.
     """
-    sales, returns, flagged = split_detail(ods)
-    # Both tables come from one deduplication; keep it for the second write.
-    flagged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(sales, root, "dwd_retail_detail")
-        write_table(returns, root, "dwd_return_detail")
-    finally:
-        flagged.unpersist()
+    sales, returns, _ = split_detail(ods)
+    write_table(sales, root, "dwd_retail_detail")
+    write_table(returns, root, "dwd_return_detail")
     register_view(read_table(spark, root, "dwd_return_detail"), "dwd_return_detail")
     return register_view(read_table(spark, root, "dwd_retail_detail"), "dwd_retail_detail")
 
