@@ -9,7 +9,6 @@ write them to a fresh folder under the session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstack.operators import cleaning, metrics, quality, segmentation, summaries
 from tillstack.plans import warehouse
