@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstack.operators import cleaning, metrics, quality, segmentation, summaries
 from tillstack.plans import warehouse
-from tillstack.plans.workspace import fresh_folder, shared_folder
+from tillstack.plans.workspace import fresh_folder
 from tillstack.schema import SURVIVOR_ORDER
 from tillstack.sources import feed, sinks
 from tillstack.sources.tables import conform_raw, read_invoice_lines, read_table
@@ -40,10 +40,13 @@ def _stored_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fitted_users(users: DataFrame) -> DataFrame:
     # Clustering passes over the users several times (statistics, K-means, refinement,
-    # profile, labels); a reliable checkpoint in the shared folder cuts the lineage back
-    # to the raw lines, so each pass reads the small user table instead.
-    shared_folder(users.sparkSession)
-    return users.checkpoint(eager=True)
+    # profile, labels).  Writing the user table once to a fresh folder in the shared
+    # checkpoint folder cuts the lineage back to the raw lines, so each pass reads the
+    # small stored table; unlike an eager checkpoint it computes the table only once.
+    spark = users.sparkSession
+    root = fresh_folder(spark, "users")
+    sinks.write_table(users, root, "users")
+    return read_table(spark, root, "users")
 
 
 def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
