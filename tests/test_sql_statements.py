@@ -8,21 +8,21 @@ import pytest
 
 from tests.compare import compare
 from tillstack import jobs
-from tillstack.operators import sql_reference
+from tillstack.operators import sql_statements
 
-NAMES = sql_reference.available()
+NAMES = sql_statements.available()
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, medium_dir, name):
-    problems = compare(getattr(jobs, name)(spark, medium_dir), medium_dir, sql_reference.reference_query(name))
+def test_job_matches_sql_statement(spark, medium_dir, name):
+    problems = compare(getattr(jobs, name)(spark, medium_dir), medium_dir, sql_statements.statement(name))
     assert not problems, problems
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
+def test_job_matches_sql_statement_on_odd_rows(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd-rows table folder")
-    problems = compare(getattr(jobs, name)(spark, odd), odd, sql_reference.reference_query(name))
+    problems = compare(getattr(jobs, name)(spark, odd), odd, sql_statements.statement(name))
     assert not problems, problems

@@ -32,7 +32,7 @@ def built(spark, small_dir):
     return root, counts(checks)
 
 
-def test_build_writes_every_table_with_contract_rows(spark, small_dir, built):
+def test_build_writes_every_table_with_expected_rows(spark, small_dir, built):
     root, got = built
     assert sorted(got) == sorted(WAREHOUSE_TABLES)
     detail = jobs.sales_detail(spark, small_dir)

@@ -4,7 +4,7 @@ Each ``<name>.sql`` file beside this module states one job's result over the inp
 ``invoice_lines``, ``invoice_feed`` and ``user_rollup`` in the DuckDB dialect, written
 independently of the DataFrame code.  Files may use the named steps of
 ``sales_detail_steps.sql`` (raw_dedup, flagged, valid, sales_detail, daily, users,
-monthly); :func:`reference_query` puts those steps in front.
+monthly); :func:`statement` puts those steps in front.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ def _read(name: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of the jobs that have a reference statement."""
+    """Names of the jobs that have a SQL statement."""
     return sorted(
         p.name[: -len(".sql")]
         for p in resources.files(__package__).iterdir()
@@ -27,8 +27,8 @@ def available() -> list[str]:
     )
 
 
-def reference_query(name: str) -> str:
-    """The complete reference statement of job ``name``."""
+def statement(name: str) -> str:
+    """The complete SQL statement of job ``name``."""
     return with_steps(_read(f"{name}.sql"))
 
 
