@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import shutil
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -131,3 +133,31 @@ def test_daily_run_adds_feed_sales(spark, small_dir):
     lines_only = cleaning.sales_detail(read_invoice_lines(spark, small_dir)).count()
     feed_only = jobs.feed_sales_detail(spark, small_dir).count()
     assert out["dwd_retail_detail"] == lines_only + feed_only
+
+
+def test_rebuild_one_layer_from_the_stored_one_before(spark, built, scratch):
+    root, full = built
+    copy = os.path.join(scratch, "copy")
+    shutil.copytree(root, copy)
+    before = table_rows(spark, copy, "dws_country")
+    out = counts(warehouse.rebuild_layer(spark, copy, "summary"))
+    assert out == {n: full[n] for n in ("dws_user", "dws_product", "dws_daily", "dws_country")}
+    assert table_rows(spark, copy, "dws_country") == before
+    with pytest.raises(ValueError):
+        warehouse.rebuild_layer(spark, copy, "raw")
+
+
+def test_csv_export_with_mark_and_precomputed_columns(spark, scratch):
+    from tillstack.sources.tables import read_lines_csv
+
+    path = os.path.join(scratch, "export.csv")
+    # A made-up two-line export with a byte-order mark and the precomputed columns.
+    with open(path, "w", encoding="utf-8") as out:
+        out.write("\ufeffInvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country,Amount,Year,Month,Day,Hour,DayOfWeek\n")
+        out.write('536365,85123A,"HEART, WHITE",6,2010-12-01 08:26:00,2.55,17850.0,United Kingdom,15.3,2010,12,1,8,2\n')
+        out.write("536366,22633,HAND WARMER,x,2010-12-01 08:28,1.85,,United Kingdom,,,,,,\n")
+    df = read_lines_csv(spark, path)
+    rows = sorted(map(tuple, df.collect()), key=repr)
+    assert rows[0][:8] == ("536365", "85123A", "HEART, WHITE", 6, "2010-12-01 08:26:00", Decimal("2.550"), 17850, "United Kingdom")
+    assert rows[0][8:] == (15.3, 2010, 12, 1, 8, 2)
+    assert rows[1][3] is None and rows[1][6] is None and rows[1][9] is None
