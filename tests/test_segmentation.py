@@ -124,3 +124,10 @@ def test_by_customer_segments_one_row_per_customer(spark, small_dir):
     assert out.count() == out.select("customer_id").distinct().count()
     users = summaries.customer_summary_by_customer(jobs.sales_detail(spark, small_dir))
     assert out.count() == users.count()
+
+
+def test_refitting_gives_the_same_clusters(spark, small_dir):
+    users = jobs.customer_summary(spark, small_dir).cache()
+    first = sorted(map(tuple, segmentation.rfm_segments(users).collect()), key=repr)
+    again = sorted(map(tuple, segmentation.rfm_segments(users.repartition(5)).collect()), key=repr)
+    assert first == again

@@ -62,7 +62,7 @@ def test_summary_totals_reconcile(spark, built):
 
 def test_rerun_overwrites_with_the_same_rows(spark, small_dir, built):
     root, first = built
-    before = {n: table_rows(spark, root, n) for n in ("dwd_retail_detail", "dws_user", "ads_monthly_trend")}
+    before = {n: table_rows(spark, root, n) for n in ("dwd_retail_detail", "dws_user", "ads_monthly_trend", "ads_rfm")}
     again = counts(warehouse.build_warehouse(spark, read_invoice_lines(spark, small_dir), root))
     assert again == first
     for name, rows in before.items():

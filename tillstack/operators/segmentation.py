@@ -140,7 +140,17 @@ def fit_clusters(
     cluster.
     """
     z = standardize_features(users, id_columns, keep)
-    points = z.filter(F.col("z_r").isNotNull()).select(*Z_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    # K-means|| seeding samples by partition and row position.  A hash partitioning on the
+    # user ids into a fixed number of parts, sorted by id within each part, gives the same
+    # input layout on every run, so a rebuild reproduces the same clusters.
+    parts = max(1, users.sparkSession.sparkContext.defaultParallelism)
+    points = (
+        z.filter(F.col("z_r").isNotNull())
+        .repartition(parts, *id_columns)
+        .sortWithinPartitions(*id_columns)
+        .select(*Z_COLUMNS)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     try:
         # MLlib needs at least k distinct points; with fewer, fit one cluster per point.
         distinct_points = points.dropDuplicates().limit(k).count()
