@@ -8,7 +8,7 @@ quotes doubled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,12 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def register_views(tables: Mapping[str, DataFrame]) -> None:
+    """Expose several tables to SQL, each under its name."""
+    for name, df in tables.items():
+        register_view(df, name)
+
+
 def export_csv(
     df: DataFrame,
     path: str,
