@@ -403,6 +403,11 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine
 
 
+def feed_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: lines, headers, empty lines, quarantined and accepted lines, resend."""
+    return feed.feed_file_report(_feed_lines(spark, data_dir))
+
+
 # Survivor order of delivered lines: the usual columns, then the line's origin.
 FEED_SURVIVOR_ORDER = SURVIVOR_ORDER + ("file_name", "line_no")
 
