@@ -88,7 +88,7 @@ def test_failed_check_blocks_later_layers(spark, small_dir, scratch):
         warehouse.build_warehouse(spark, raw, scratch, bounds={"dwd_return_detail": 10**9})
     assert failure.value.layer == "detail"
     checks = {r["table_name"]: r["passed"] for r in failure.value.checks.collect()}
-    assert checks == {"dwd_retail_detail": True, "dwd_return_detail": False}
+    assert checks == {"ods_retail": True, "dwd_retail_detail": True, "dwd_return_detail": False}
     assert not os.path.exists(os.path.join(scratch, "dws_user.parquet"))
 
 

@@ -375,10 +375,17 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row-count checks of every layer of a full build (minimum one row per table)."""
-    return warehouse.build_warehouse(
-        spark, read_invoice_lines(spark, data_dir), fresh_folder(spark, "checked")
-    )
+    """Row-count checks of every layer built (minimum one row per table).
+
+    When a table fails its bound the build stops; the checks up to and including the
+    failing layer are returned.
+    """
+    try:
+        return warehouse.build_warehouse(
+            spark, read_invoice_lines(spark, data_dir), fresh_folder(spark, "checked")
+        )
+    except warehouse.LayerCheckFailed as failure:
+        return failure.checks
 
 
 # ---------------------------------------------------------------- delivered files

@@ -33,6 +33,7 @@ from tillstack.sources.tables import conform_raw, read_table
 
 LAYER_NAMES = tuple(name for name, _ in LAYERS)
 LAYER_TABLES = dict(LAYERS)
+LAYER_TABLES_ALL = tuple(t for _, tables in LAYERS for t in tables)
 
 # Exported metric tables: sort order of the single-file reports; ads_rfm is per user and
 # is written in parallel.
@@ -234,7 +235,10 @@ def build_warehouse(
     done = []
     for layer in LAYER_NAMES[begin : end + 1]:
         BUILDERS[layer](spark, raw, root, options)
-        done.append(_finish_layer(spark, root, layer, bounds))
+        try:
+            done.append(_finish_layer(spark, root, layer, bounds))
+        except LayerCheckFailed as failure:
+            raise LayerCheckFailed(layer, _union(done + [failure.checks])) from None
     return _union(done)
 
 
