@@ -201,14 +201,16 @@ def label_clusters(profile: DataFrame, labels: Sequence[str] = SEGMENT_LABELS) -
     rank = F.row_number().over(Window.orderBy(F.col("avg_M").desc_nulls_last(), F.col("cluster")))
     names = F.array(*[F.lit(x) for x in labels])
     ranked = profile.select("cluster", "avg_M", rank.alias("label_rank"))
+    # At most one row per label: the table stays small enough to broadcast, whatever the input.
+    ranked = ranked.filter(F.col("label_rank") <= len(labels))
     return ranked.withColumn("user_segment", F.element_at(names, F.col("label_rank")))
 
 
 def attach_segments(clustered: DataFrame, labelled: DataFrame) -> DataFrame:
     """Each user's segment through their cluster; country is dropped.
 
-    The label table has one row per cluster (at most k), so it is broadcast and the user
-    rows are not shuffled.
+    The label table from :func:`label_clusters` has at most one row per label (four), so it
+    is broadcast and the user rows are not shuffled.
     """
     names = F.broadcast(labelled.select("cluster", "user_segment"))
     return clustered.join(names, "cluster", "left").select(
