@@ -161,3 +161,16 @@ def test_csv_export_with_mark_and_precomputed_columns(spark, scratch):
     assert rows[0][:8] == ("536365", "85123A", "HEART, WHITE", 6, "2010-12-01 08:26:00", Decimal("2.550"), 17850, "United Kingdom")
     assert rows[0][8:] == (15.3, 2010, 12, 1, 8, 2)
     assert rows[1][3] is None and rows[1][6] is None and rows[1][9] is None
+
+
+def test_half_written_manifest_counts_as_incomplete(spark, small_dir, built, scratch):
+    _, full = built
+    raw = read_invoice_lines(spark, small_dir)
+    warehouse.build_warehouse(spark, raw, scratch, stop_after="summary")
+    manifest = os.path.join(scratch, "_manifest", "metrics.parquet")
+    os.makedirs(manifest)
+    # A made-up truncated part file, as a run stopped while writing would leave.
+    with open(os.path.join(manifest, "part-00000.snappy.parquet"), "wb") as out:
+        out.write(b"PAR1 truncated")
+    assert warehouse.read_manifest(spark, scratch, "metrics") is None
+    assert counts(warehouse.resume_warehouse(spark, raw, scratch)) == full

@@ -13,7 +13,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,7 @@ from tillstack.sources.tables import conform_raw, read_table
 LAYER_NAMES = tuple(name for name, _ in LAYERS)
 LAYER_TABLES = dict(LAYERS)
 LAYER_TABLES_ALL = tuple(t for _, tables in LAYERS for t in tables)
+MANIFEST_SCHEMA = "table_name string, row_count bigint, min_rows bigint, passed boolean"
 
 # Exported metric tables: sort order of the single-file reports; ads_rfm is per user and
 # is written in parallel.
@@ -193,9 +195,10 @@ def stored_counts(spark: SparkSession, root: str, layer: str) -> DataFrame:
 def read_manifest(spark: SparkSession, root: str, layer: str) -> DataFrame | None:
     """The recorded counts of a completely stored layer, or None if it is not complete."""
     try:
-        manifest = spark.read.parquet(_manifest_path(root, layer))
+        manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(_manifest_path(root, layer))
         names = {r["table_name"] for r in manifest.select("table_name").collect()}
-    except AnalysisException:
+    except (PySparkException, Py4JJavaError):
+        # Missing, or left half-written by a stopped run: either way not complete.
         return None
     return manifest if names == set(LAYER_TABLES[layer]) else None
 
