@@ -235,3 +235,11 @@ def test_unparseable_time_keeps_row_with_null_calendar(spark):
     assert r["invoice_date"] is None and r["order_date"] is None and r["dayofweek"] is None
     daily = summaries.daily_summary(detail).first()
     assert daily["order_date"] is None and daily["total_amount"] == Decimal("1.00")
+
+
+def test_monthly_counts_derive_months_when_the_source_has_none(spark, edge_raw):
+    folder = os.path.join(spark.conf.get("spark.checkpoint.dir"), "edge-fixture")
+    bare = read_lines_csv(spark, os.path.join(folder, "lines.csv"), fill_missing=False)
+    assert "year" not in bare.columns
+    got = sorted(tuple(r) for r in quality.monthly_row_counts(bare).collect())
+    assert got == [(2010, 12, 5), (2011, 1, 10)]

@@ -23,12 +23,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def conform_raw(df: DataFrame) -> DataFrame:
+def conform_raw(df: DataFrame, fill_missing: bool = True) -> DataFrame:
     """Bind a raw source to the 14-column raw layout by name.
 
     Only the eight base columns are required; values are cast with ``try_cast`` so that
-    malformed text becomes NULL instead of failing the load, and absent precomputed
-    columns become NULL.
+    malformed text becomes NULL instead of failing the load.  Absent precomputed columns
+    become NULL, or stay absent with ``fill_missing=False`` (profiles then derive them).
     """
     missing = [c for c in BASE_COLUMNS if c not in df.columns]
     if missing:
@@ -39,7 +39,7 @@ def conform_raw(df: DataFrame) -> DataFrame:
             src = df.schema[field.name].dataType
             c = F.col(field.name)
             cols.append((c if src == field.dataType else c.try_cast(field.dataType)).alias(field.name))
-        else:
+        elif fill_missing:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*cols)
 
@@ -68,18 +68,19 @@ EXPORT_HEADER_NAMES = {
 }
 
 
-def read_lines_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_lines_csv(spark: SparkSession, path: str, fill_missing: bool = True) -> DataFrame:
     """Read raw invoice lines from CSV files with a header, binding columns by name.
 
     Every field is read as text (quotes doubled inside quoted fields), then cast by name,
     so codes keep leading zeros and the invoice time stays text until it is parsed.
-    A customer id written ``17850.0`` becomes 17850.
+    A customer id written ``17850.0`` becomes 17850.  See :func:`conform_raw` for
+    ``fill_missing``.
     """
     df = spark.read.csv(path, header=True, escape='"', inferSchema=False, mode="PERMISSIVE")
     df = df.toDF(*[EXPORT_HEADER_NAMES.get(c.lstrip("\ufeff"), c.lstrip("\ufeff")) for c in df.columns])
     if "customer_id" in df.columns:
         df = df.withColumn("customer_id", whole_number(F.col("customer_id")))
-    return conform_raw(df)
+    return conform_raw(df, fill_missing)
 
 
 def whole_number(text):
