@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstack.operators import cleaning, metrics, quality, segmentation, summaries
 from tillstack.plans import warehouse
 from tillstack.plans.workspace import fresh_folder
-from tillstack.schema import SURVIVOR_ORDER
 from tillstack.sources import feed, sinks
 from tillstack.sources.tables import conform_raw, read_invoice_lines, read_table
 
@@ -415,14 +414,10 @@ def feed_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_file_report(_feed_lines(spark, data_dir))
 
 
-# Survivor order of delivered lines: the usual columns, then the line's origin.
-FEED_SURVIVOR_ORDER = SURVIVOR_ORDER + ("file_name", "line_no")
-
-
 def feed_sales_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered lines cleaned into the sales fact layout; resends and repeats count once."""
     accepted, _ = feed.ingest_feed_lines(_feed_lines(spark, data_dir))
-    return cleaning.sales_detail(accepted, order_by=FEED_SURVIVOR_ORDER)
+    return cleaning.sales_detail(accepted, order_by=feed.FEED_SURVIVOR_ORDER)
 
 
 def daily_scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,11 +29,13 @@ from pyspark.storagelevel import StorageLevel
 from tillstack.functions.calendar import parse_invoice_time
 from tillstack.operators.cleaning import sales_detail
 from tillstack.operators.summaries import DAILY_COLUMNS, daily_summary
-from tillstack.schema import SURVIVOR_ORDER
-from tillstack.sources.feed import FEED_LINE_COLUMNS, classify_feed_lines, lines_from_files, parse_feed_fields
-
-# Survivor order of delivered lines: the usual columns, then the line's origin.
-FEED_SURVIVOR_ORDER = SURVIVOR_ORDER + ("file_name", "line_no")
+from tillstack.sources.feed import (
+    FEED_LINE_COLUMNS,
+    FEED_SURVIVOR_ORDER,
+    classify_feed_lines,
+    lines_from_files,
+    parse_feed_fields,
+)
 
 PARTITION_MONTH = "invoice_month"
 
