@@ -10,7 +10,8 @@ After MLlib converges, a few exact Lloyd steps move each centre onto the mean of
 until no centre moves, so every user is nearest to the centroid of its own cluster.  Each
 step is one aggregation over the users that returns at most k rows.  The final assignment
 is a projection with the centres as literals, so it is cheap to recompute and does not
-depend on any cache.
+depend on any cache.  The fitting input is laid out by user id (fixed hash partitioning,
+sorted within parts), so refitting the same users gives the same clusters.
 """
 
 from __future__ import annotations
