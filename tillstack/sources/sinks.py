@@ -78,10 +78,11 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
 def export_summary(spark: SparkSession, table_name: str, path: str) -> DataFrame:
     """One row describing an export: table name, header line (with mark) and data rows."""
+    # Line-based reading drops a leading byte-order mark, so take each file whole and keep
+    # its first line; every part file starts with the same header.
     header = (
-        spark.read.text(path)
-        .select(F.col("value").alias("header"))
-        .filter(F.col("header").startswith(BOM))
+        spark.read.text(path, wholetext=True)
+        .select(F.substring_index(F.col("value"), "\n", 1).alias("header"))
         .agg(F.min("header").alias("header"))
     )
     rows = read_export(spark, path).agg(F.count(F.lit(1))).scalar()
