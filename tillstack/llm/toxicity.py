@@ -31,6 +31,8 @@ WORD = re.compile(r"[^\W\d_]+")
 CLAUSE_END = re.compile(r"[.!?;:\n]")
 SHORTEST_BEGINNING = 4
 LONGEST_BEGINNING = 7
+# A sign with so many others in the same texts comes from copies of one text.
+MAX_COMPANIONS = 3
 
 # Function words that the transducers read, in English, German, French and Spanish.
 NEGATIONS = "not no never isn't aren't nicht kein keine nie ne pas jamais nunca tampoco".split()
@@ -129,6 +131,44 @@ def count_signs(docs: DataFrame, among: set[str] | None = None) -> DataFrame:
     return docs.select("text").mapInPandas(count, "sign string, docs bigint").groupBy("sign").agg(F.sum("docs").alias("docs"))
 
 
+def independent_signs(toxic: DataFrame, telling: set[str], least: int) -> list[str]:
+    """The signs that mark toxic texts on their own.
+
+    Near copies of one toxic text share many words, which all mark the same texts; a sign with
+    several such companions is left out.  Of a word and its beginnings, the one that marks most
+    texts stays, the longest if equal; a shorter one must mark ``least`` further texts.  The
+    texts are a bounded training sample.
+    """
+
+    def marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"signs": [sorted(word_signs(text) & telling) for text in batch["text"]]})
+
+    signs_of = toxic.select("text").mapInPandas(marks, "signs array<string>").toPandas()["signs"]
+    texts: dict[str, set[int]] = {}
+    for number, signs in enumerate(signs_of):
+        for sign in signs:
+            texts.setdefault(sign, set()).add(number)
+
+    def related(a: str, b: str) -> bool:
+        a, b = a.rstrip("*"), b.rstrip("*")
+        return a.startswith(b) or b.startswith(a)
+
+    chosen: list[str] = []
+    for sign in sorted(texts, key=lambda s: (-len(texts[s]), s[-1] == "*", -len(s), s)):
+        kin = [c for c in chosen if related(c, sign)]
+        if any(sign.startswith(c[:-1]) for c in kin if c[-1] == "*"):
+            continue
+        if len(texts[sign].difference(*(texts[c] for c in kin))) < least:
+            continue
+        together = Counter(t for number in texts[sign] for t in signs_of[number])
+        companions = {t[:SHORTEST_BEGINNING] for t, n in together.items()
+                      if n >= 0.7 * max(len(texts[sign]), len(texts[t])) and not related(t, sign)}
+        if len(companions) < MAX_COMPANIONS:
+            chosen.append(sign)
+    return chosen
+
+
 def learn_grammar(labelled: DataFrame) -> Grammar:
     """Learn from rows of (text, toxic).  Equal texts count once; without toxic rows nothing matches.
 
@@ -148,10 +188,10 @@ def learn_grammar(labelled: DataFrame) -> Grammar:
     least = max(3, math.ceil(doubt / -math.log(share)))
     often = {r["sign"]: r["docs"] for r in signs.where(F.col("docs") >= least).collect()}
     elsewhere = {r["sign"]: r["docs"] for r in count_signs(clean, set(often)).collect()}
-    telling = {s for s, n in often.items() if elsewhere.get(s, 0) * n_toxic <= 0.02 * n * n_clean}
-    shortest = {s[:-1] for s in telling if s[-1] == "*" and not any(f"{s[:n]}*" in telling for n in range(SHORTEST_BEGINNING, len(s) - 1))}
-    grammar.beginnings = shortest
-    grammar.insults = {s for s in telling if s[-1] != "*"}
+    telling = {s for s, n in often.items() if elsewhere.get(s, 0) <= 0.02 * n}
+    chosen = independent_signs(toxic, telling, least)
+    grammar.insults = {s for s in chosen if s[-1] != "*"}
+    grammar.beginnings = {s[:-1] for s in chosen if s[-1] == "*"}
     learned = grammar
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
