@@ -48,7 +48,8 @@ def find_windows(docs: DataFrame, windows: DataFrame, max_set: int = MAX_SET) ->
     decide.
     """
     grams = windows.select("n", "gram", F.xxhash64(F.split("gram", " ")).alias("hash")).distinct()
-    docs = docs.drop("n_words", "hits").withColumn("_words", words(F.col("text")))
+    # A one-element explode keeps later filters from splitting the text again for every word.
+    docs = docs.drop("n_words", "hits").select("*", F.explode(F.array(words(F.col("text")))).alias("_words"))
     known = grams.limit(max_set + 1).collect()
     if len(known) > max_set:
         return _find_by_join(docs, grams)

@@ -125,6 +125,17 @@ def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray]) -> Data
         *columns, F.col("_found.lang").alias("lang_pred"), F.col("_found.score").alias("score"))
 
 
+def keep_identified(docs: DataFrame) -> DataFrame:
+    """The documents whose language can be told, columns unchanged.
+
+    Profiles are learned from the documents' own ``lang`` values.  Null texts and texts without
+    letters go; where no document has a language, all go.
+    """
+    whole = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    found = identify_languages(whole, learn_profiles(docs))
+    return found.where(F.col("lang_pred") != UNKNOWN).select("row.*")
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's predicted language; one in five, by checksum of the id, is held out of learning."""
     held_out = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(5)) == 0

@@ -162,13 +162,18 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     )
 
 
-def mixed_documents(mixed: DataFrame, columns: list[str], seed: int = 17) -> DataFrame:
-    """The mixture itself: every drawn copy, grouped by output shard and shuffled within it."""
-    copies = mixed.select(*[F.col(c) for c in columns], F.posexplode("copies").alias("_repeat", "_shard"))
-    spread = F.xxhash64(F.lit(seed), "doc_id", "_repeat")
+def mixed_documents(docs: DataFrame, seed: int = 17, **options) -> DataFrame:
+    """The mixture itself: every drawn copy of every document, with the columns of ``docs``.
+
+    Copies are grouped by output shard and shuffled within it.  See :func:`mix_sources`.
+    """
+    whole = docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("row"))
+    mixed = mix_sources(whole, seed=seed, **options)
+    copies = mixed.select("row", "doc_id", F.posexplode("copies").alias("repeat", "shard"))
+    spread = F.xxhash64(F.lit(seed), "doc_id", "repeat")
     return (
-        copies.withColumn("_spread", spread).repartitionByRange("_shard", "_spread")
-        .sortWithinPartitions("_shard", "_spread").select(*columns)
+        copies.withColumn("spread", spread).repartitionByRange("shard", "spread")
+        .sortWithinPartitions("shard", "spread").select("row.*")
     )
 
 

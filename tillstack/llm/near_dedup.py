@@ -217,6 +217,27 @@ def group_documents(docs: DataFrame) -> DataFrame:
         (alone | (F.col("row") == F.col("first.row"))).alias("kept"))
 
 
+def drop_near_copies(docs: DataFrame) -> DataFrame:
+    """One document of each group of near copies, columns unchanged.
+
+    Of fully repeated ids and texts one row stays.
+    """
+    key = F.unhex(F.md5(F.coalesce("text", F.lit(""))))
+    rows = group_documents(docs.select("doc_id", "text"))
+    crowded = rows.where("group_size > 1").groupBy("doc_id", "key").agg(F.count("*").alias("rows"), F.max("kept").alias("kept"))
+    crowded = stored(crowded.where("rows > 1 OR NOT kept"), "dropped-documents")
+
+    def same(given: DataFrame):
+        return F.col("_key").eqNullSafe(given["key"]) & docs["doc_id"].eqNullSafe(given["doc_id"])
+
+    keyed = docs.withColumn("_key", key)
+    single = keyed.join(crowded, same(crowded), "left_anti")
+    repeated = crowded.where("kept")
+    if not repeated.isEmpty():
+        single = single.union(keyed.join(repeated, same(repeated), "left_semi").dropDuplicates(["_key", "doc_id"]))
+    return single.drop("_key")
+
+
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the id and size of its group of near copies, and whether it stays."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
