@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-_BYTE_VALUES = np.random.default_rng(2024).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+_SYMBOL_VALUES = np.random.default_rng(2024).integers(1, 2**63, 260, dtype=np.uint64) | np.uint64(1)
 _FACTOR = 0x9E3779B97F4A7C15
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -60,6 +60,11 @@ def word_hashes(data: np.ndarray, ends: np.ndarray, separators: np.ndarray) -> t
     stops = inside.copy()
     stops[:-1] &= ~inside[1:] | starts[1:]
     last = np.flatnonzero(stops) + 1
+    return range_hashes(LOWER[data], first, last), np.searchsorted(first, ends)
+
+
+def range_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A hash of ``data[start:stop]`` for every pair; ``data`` holds symbols below 260."""
     if len(_powers[0]) <= len(data):
         size = max(1 << 16, 1 << len(data).bit_length())
         for k, factor in enumerate((_FACTOR, pow(_FACTOR, -1, 2**64))):
@@ -67,5 +72,5 @@ def word_hashes(data: np.ndarray, ends: np.ndarray, separators: np.ndarray) -> t
             steps[0] = 1
             _powers[k] = np.cumprod(steps, dtype=np.uint64)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[LOWER[data]] * _powers[0][: len(data)], out=sums[1:])
-    return mixed((sums[last] - sums[first]) * _powers[1][first]), np.searchsorted(first, ends)
+    np.cumsum(_SYMBOL_VALUES[data] * _powers[0][: len(data)], out=sums[1:])
+    return mixed((sums[stops] - sums[starts]) * _powers[1][starts])
