@@ -44,7 +44,7 @@ def brute_force(lines):
         if line == "" or line.removeprefix("\ufeff") == FEED_HEADER:
             continue
         fields = next(csv.reader([line]))
-        if len(fields) != 8 or any('"' in f for f in line.split(",") if not f.startswith('"') and not f.endswith('"')):
+        if len(fields) != 8:
             rejected.add((file_name, line_no))
             continue
         f = [x if x != "" else None for x in fields]
@@ -103,3 +103,18 @@ def test_feed_sales_detail_counts_resent_files_once(spark, small_dir):
     accepted = jobs.ingest_feed_files(spark, small_dir)
     resent = accepted.filter(F.col("file_name").contains("_resend")).count()
     assert resent > 0 and detail.count() < accepted.count()
+
+
+def test_long_and_odd_fields(spark):
+    # Lines made up for the test.
+    long_text, quotes = "x, " * 40_000, '""' * 5_000
+    rows = [
+        ("f", 1, f'1,A,"{long_text}",1,2022-03-01 08:26:00,1.5,7,France'),
+        ("f", 2, f'1,A,"{quotes}",1,2022-03-01 08:26:00,1.5,7,France'),
+        ("f", 3, '1,A,7" MUG,1,2022-03-01 08:26:00,1.5,7,France'),
+        ("f", 4, "1,A,MUG,1,2022-03-01 08:26:00,1.5,7"),
+        ("f", 5, "1,A,MUG,1,2022-03-01 08:26:00,1.5,7,France,more"),
+    ]
+    accepted, quarantine = feed.ingest_feed_lines(spark.createDataFrame(rows, "file_name string, line_no bigint, line string"))
+    assert {r["line_no"]: r["description"] for r in accepted.collect()} == {1: long_text, 2: '"' * 5_000, 3: '7" MUG'}
+    assert sorted(r["line_no"] for r in quarantine.collect()) == [4, 5]

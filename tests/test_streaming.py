@@ -57,13 +57,23 @@ def test_replayed_batch_is_not_stored_twice(spark, small_dir, scratch, delivered
     lines, first, _ = delivered
     store = feed_stream.FeedStore(landing=os.path.join(scratch, "landing"), output=os.path.join(scratch, "out"))
     write_files(lines, store.landing, set(first[:4]))
-    handle = feed_stream._write_batch(store, daily_totals=True)
+    handle = feed_stream._write_batch(store)
     files = spark.read.option("wholetext", True).text(store.landing + "/inbound/*/*.csv").select(
         "_metadata.file_path", "value"
     ).toDF("path", "text")
     handle(files, 0)
     once = rows(feed_stream.ingested_rows(spark, store))
-    daily_once = rows(feed_stream.running_daily_summary(spark, store))
     handle(files, 0)
     assert rows(feed_stream.ingested_rows(spark, store)) == once
-    assert rows(feed_stream.running_daily_summary(spark, store)) == daily_once
+
+
+def test_daily_totals_can_be_switched_between_runs(spark, small_dir, scratch, delivered):
+    lines, first, second = delivered
+    store = feed_stream.FeedStore(landing=os.path.join(scratch, "landing"), output=os.path.join(scratch, "out"))
+    write_files(lines, store.landing, set(first))
+    feed_stream.run_feed_stream(spark, store, files_per_batch=3)
+    write_files(lines, store.landing, set(second))
+    feed_stream.run_feed_stream(spark, store, daily_totals=True, files_per_batch=7)
+    assert rows(feed_stream.ingested_rows(spark, store)) == rows(jobs.ingest_feed_files(spark, small_dir))
+    want = summaries.daily_summary(jobs.feed_sales_detail(spark, small_dir))
+    assert rows(feed_stream.running_daily_summary(spark, store)) == rows(want)

@@ -4,6 +4,7 @@ Run with ``spark-submit -m tillstack ...`` or ``python -m tillstack ...``; the s
 its settings (master, ``spark.checkpoint.dir``, shuffle partitions) from the submitter.
 
     python -m tillstack build   --input <folder with invoice_lines.parquet> --output <root>
+    python -m tillstack build   --input <export.csv> --output <root>
     python -m tillstack resume  --input <folder> --output <root>
     python -m tillstack rebuild --output <root> --layer summary
     python -m tillstack ingest  --landing <folder of delivered files> --output <folder> [--daily]
@@ -17,7 +18,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from tillstack.plans import warehouse
-from tillstack.sources.tables import read_invoice_lines
+from tillstack.sources.tables import conform_raw, read_invoice_lines, read_lines_csv
 from tillstack.streaming import feed_stream
 
 
@@ -41,7 +42,10 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"tillstack-{args.command}").getOrCreate()
     if args.command in ("build", "resume"):
-        raw = read_invoice_lines(spark, args.input)
+        if args.input.endswith(".csv"):
+            raw = read_lines_csv(spark, args.input)
+        else:
+            raw = conform_raw(read_invoice_lines(spark, args.input))
         bounds = {t: args.min_rows for t in warehouse.LAYER_TABLES_ALL}
         run = warehouse.build_warehouse if args.command == "build" else warehouse.resume_warehouse
         try:

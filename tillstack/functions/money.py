@@ -21,8 +21,11 @@ def line_amount(quantity: Column, unit_price: Column) -> Column:
 
 
 def money_sum(col: Column | str) -> Column:
-    """Exact sum of cent amounts as decimal(14,2)."""
-    return F.sum(col).cast(TOTAL_AMOUNT)
+    """Exact sum of cent amounts as decimal(14,2); a sum that does not fit raises an error."""
+    total = F.sum(col)
+    fitting = total.try_cast(TOTAL_AMOUNT)
+    too_large = F.raise_error(F.lit("an amount total does not fit decimal(14,2)")).cast(TOTAL_AMOUNT)
+    return F.when(total.isNotNull() & fitting.isNull(), too_large).otherwise(fitting)
 
 
 def per_unit_to_cent(total: Column, count: Column) -> Column:
@@ -36,13 +39,18 @@ def mean_to_cent(col: Column | str, dtype=TOTAL_AMOUNT) -> Column:
     return F.round(F.try_divide(F.sum(c), F.count(c).cast("decimal(20,0)")), 2).cast(dtype)
 
 
+def _hundredths(part: Column, whole: Column) -> Column:
+    """100 × part / whole for whole numbers, half up to 2 decimals, in one exact division."""
+    part, whole = part.cast("decimal(28,0)"), whole.cast("decimal(28,0)")
+    rounded = F.call_function("div", part * 20000 + whole, F.nullif(whole, F.lit(0)) * 2)
+    return F.coalesce(rounded, F.lit(0)).cast("double") / 100
+
+
 def percent(part: Column, whole: Column) -> Column:
-    """100 × part / whole rounded half up to 2 decimals, as double; 0 when whole is 0."""
-    ratio = F.try_divide(part.cast("decimal(38,2)") * 100, whole.cast("decimal(38,0)"))
-    return F.coalesce(F.round(ratio, 2), F.lit(0)).cast("double")
+    """100 × part / whole of two counts, half up to 2 decimals, as double; 0 when whole is 0."""
+    return _hundredths(part, whole)
 
 
 def share_percent(part: Column, whole: Column) -> Column:
-    """100 × part / whole for decimal amounts, half up to 2 decimals; 0 when whole is 0."""
-    ratio = F.try_divide(part.cast("decimal(30,2)") * 100, whole.cast("decimal(30,2)"))
-    return F.coalesce(F.round(ratio, 2), F.lit(0)).cast("double")
+    """The same for amounts of money, compared in cents."""
+    return _hundredths(part * 100, whole * 100)

@@ -207,12 +207,12 @@ def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and columns of the raw input."""
-    return quality.source_profile(raw_lines(spark, data_dir))
+    return quality.source_profile(read_invoice_lines(spark, data_dir))
 
 
 def monthly_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows per source year and month."""
-    return quality.monthly_row_counts(raw_lines(spark, data_dir))
+    return quality.monthly_row_counts(conform_raw(read_invoice_lines(spark, data_dir), fill_missing=False))
 
 
 def dedup_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -426,7 +426,7 @@ def daily_scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted, quarantine = feed.ingest_feed_lines(_feed_lines(spark, data_dir))
     sinks.write_table(quarantine, root, "feed_quarantine")
     sinks.write_table(accepted, root, "feed_accepted")
-    raw = read_invoice_lines(spark, data_dir).unionByName(
+    raw = raw_lines(spark, data_dir).unionByName(
         feed.feed_as_raw(read_table(spark, root, "feed_accepted"))
     )
     checks = warehouse.build_warehouse(spark, raw, f"{root}/warehouse")

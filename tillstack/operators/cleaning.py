@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillstack.functions.calendar import calendar_parts, parse_invoice_time
 from tillstack.functions.money import line_amount
 from tillstack.functions.text import trim_spaces
-from tillstack.schema import DEDUP_KEYS, DETAIL_COLUMNS, SURVIVOR_ORDER
+from tillstack.schema import DEDUP_KEYS, DETAIL_COLUMNS, PRECOMPUTED_COLUMNS, SURVIVOR_ORDER
 
 
 def dedup_lines(
@@ -113,7 +113,9 @@ def sales_detail(
     Deduplicate, flag returns, keep valid non-returns, parse the invoice time, recompute
     the amount and trim text.  Anonymous sales stay unless ``require_customer`` is set.
     """
-    flagged = flag_returns(dedup_lines(raw, order_by=order_by))
+    # The export's precomputed columns cannot change a sale, so they are never read.
+    needed = raw.drop(*PRECOMPUTED_COLUMNS)
+    flagged = flag_returns(dedup_lines(needed, order_by=order_by))
     return clean_sales(flagged, require_customer)
 
 

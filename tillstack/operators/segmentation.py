@@ -95,6 +95,10 @@ def nearest_centre(centres: Sequence[Sequence[float]], cols: Sequence[str] = Z_C
     return F.when(_complete(None, cols), nearest)
 
 
+# Parts of the clustering input.  It must not follow the cluster's size, or segments would too.
+CLUSTER_PARTS = 64
+
+
 def _kmeans_centres(points: DataFrame, k: int, seed: int, max_iter: int, tol: float) -> list[list[float]]:
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -106,25 +110,6 @@ def _kmeans_centres(points: DataFrame, k: int, seed: int, max_iter: int, tol: fl
     return [list(map(float, c)) for c in model.clusterCenters()]
 
 
-def _refine(points: DataFrame, centres: list[list[float]], max_steps: int, eps: float = 1e-12) -> list[list[float]]:
-    """Lloyd steps until every centre equals the mean of its users; empty clusters drop out."""
-    for _ in range(max_steps):
-        rows = (
-            points.groupBy(nearest_centre(centres).alias("c"))
-            .agg(*[F.avg(z).alias(z) for z in Z_COLUMNS])
-            .collect()
-        )
-        means = {r["c"]: [r[z] for z in Z_COLUMNS] for r in rows}
-        updated = [means[i] for i in sorted(means)]
-        stable = len(updated) == len(centres) and all(
-            abs(a - b) <= eps for i in sorted(means) for a, b in zip(means[i], centres[i])
-        )
-        centres = updated
-        if stable:
-            break
-    return centres
-
-
 def fit_clusters(
     users: DataFrame,
     k: int = 4,
@@ -142,12 +127,11 @@ def fit_clusters(
     """
     z = standardize_features(users, id_columns, keep)
     # K-means|| seeding samples by partition and row position.  A hash partitioning on the
-    # user ids into a fixed number of parts, sorted by id within each part, gives the same
-    # input layout on every run, so a rebuild reproduces the same clusters.
-    parts = max(1, users.sparkSession.sparkContext.defaultParallelism)
+    # user ids into a constant number of parts, sorted by id within each part, gives the same
+    # input layout on every cluster, so a rebuild reproduces the same clusters.
     points = (
         z.filter(F.col("z_r").isNotNull())
-        .repartition(parts, *id_columns)
+        .repartition(CLUSTER_PARTS, *id_columns)
         .sortWithinPartitions(*id_columns)
         .select(*Z_COLUMNS)
         .persist(StorageLevel.MEMORY_AND_DISK)
@@ -159,7 +143,6 @@ def fit_clusters(
             centres: list[list[float]] = []
         else:
             centres = _kmeans_centres(points, min(k, distinct_points), seed, max_iter, tol)
-            centres = _refine(points, centres, max_iter)
     finally:
         points.unpersist()
     return z.withColumn("cluster", nearest_centre(centres)), centres
@@ -197,14 +180,15 @@ def label_clusters(profile: DataFrame, labels: Sequence[str] = SEGMENT_LABELS) -
     """Name clusters in order of falling mean spend (ties by cluster number).
 
     The profile has one row per cluster, at most k, so the ranking window is tiny.  With
-    fewer clusters than labels only the leading labels are used.
+    fewer clusters than labels only the leading labels are used; more clusters than labels
+    raise an error when the result is computed.
     """
     rank = F.row_number().over(Window.orderBy(F.col("avg_M").desc_nulls_last(), F.col("cluster")))
     names = F.array(*[F.lit(x) for x in labels])
     ranked = profile.select("cluster", "avg_M", rank.alias("label_rank"))
-    # At most one row per label: the table stays small enough to broadcast, whatever the input.
-    ranked = ranked.filter(F.col("label_rank") <= len(labels))
-    return ranked.withColumn("user_segment", F.element_at(names, F.col("label_rank")))
+    too_many = F.raise_error(F.lit(f"more clusters than the {len(labels)} labels")).cast("string")
+    named = F.when(F.col("label_rank") <= len(labels), F.element_at(names, F.col("label_rank"))).otherwise(too_many)
+    return ranked.withColumn("user_segment", named)
 
 
 def attach_segments(clustered: DataFrame, labelled: DataFrame) -> DataFrame:

@@ -235,6 +235,11 @@ def build_warehouse(
     """
     begin = LAYER_NAMES.index(start)
     end = LAYER_NAMES.index(stop_after) if stop_after else len(LAYER_NAMES) - 1
+    # Layers from here on no longer count as complete, also when this run stops early.
+    for layer in LAYER_NAMES[begin:]:
+        if read_manifest(spark, root, layer) is not None:
+            none = spark.range(0).selectExpr("'' AS table_name").limit(0)
+            none.write.mode("overwrite").parquet(_manifest_path(root, layer))
     done = []
     for layer in LAYER_NAMES[begin : end + 1]:
         BUILDERS[layer](spark, raw, root, options)

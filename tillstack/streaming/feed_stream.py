@@ -9,11 +9,8 @@ micro-batch holds.  Each micro-batch is handled by ``foreachBatch``:
   and the batch id, rejected lines to ``quarantine`` partitioned by batch id, both with
   dynamic partition overwrite - a batch replayed after a failure rewrites exactly its own
   partitions, so no line is lost or stored twice;
-* for daily totals, the months touched by the batch are recomputed from every accepted row
-  of those months (a partition-pruned read), deduplicated and cleaned as the sales fact
-  table, and their daily rows overwrite those months' partitions of ``daily``.  A late
-  line therefore updates the day of its own invoice time however late it arrives, and
-  resent files and repeated lines count once because deduplication sees all copies.
+* daily totals are computed after the last batch from all accepted rows, deduplicated and
+  cleaned as the sales fact table, so late, resent and repeated lines count once, on their day.
 
 Restarting the query with the same checkpoint resumes after the last committed batch.
 """
@@ -82,7 +79,7 @@ def delivered_files(spark: SparkSession, store: FeedStore, files_per_batch: int
     )
 
 
-def _write_batch(store: FeedStore, daily_totals: bool):
+def _write_batch(store: FeedStore):
     def handle(files: DataFrame, batch_id: int) -> None:
         spark = files.sparkSession
         lines = lines_from_files(files, store.landing)
@@ -108,28 +105,15 @@ def _write_batch(store: FeedStore, daily_totals: bool):
                 .partitionBy("batch_id")
                 .parquet(store.quarantine)
             )
-            if daily_totals:
-                months = [
-                    r[0]
-                    for r in accepted.select(PARTITION_MONTH).distinct().collect()
-                ]
-                _refresh_daily(spark, store, months)
         finally:
             classified.unpersist()
 
     return handle
 
 
-def _refresh_daily(spark: SparkSession, store: FeedStore, months: list) -> None:
-    """Recompute the daily rows of the given invoice months from all their accepted rows."""
-    if not months:
-        return
-    stored = _read(spark, store.accepted, ACCEPTED_SCHEMA)
-    known = [m for m in months if m is not None]
-    touched = F.col(PARTITION_MONTH).isin(known) if known else F.lit(False)
-    if any(m is None for m in months):
-        touched = touched | F.col(PARTITION_MONTH).isNull()
-    rows = stored.filter(touched).drop("batch_id", PARTITION_MONTH)
+def refresh_daily(spark: SparkSession, store: FeedStore) -> None:
+    """Recompute the daily totals from all accepted rows."""
+    rows = _read(spark, store.accepted, ACCEPTED_SCHEMA).drop("batch_id", PARTITION_MONTH)
     daily = daily_summary(sales_detail(rows, order_by=FEED_SURVIVOR_ORDER)).withColumn(
         PARTITION_MONTH, F.col("year") * 100 + F.col("month")
     )
@@ -152,18 +136,21 @@ def run_feed_stream(
     """Ingest every delivered file not yet processed, then stop.
 
     Progress is recorded in the store's checkpoint, so calling this again after a stop or
-    a failure continues with the files not yet committed.
+    a failure continues with the files not yet committed, with or without ``daily_totals``.
+    The totals are computed once after the last batch, from the stored rows.
     """
     query = (
         delivered_files(spark, store, files_per_batch)
-        .writeStream.foreachBatch(_write_batch(store, daily_totals))
-        .option("checkpointLocation", store.checkpoint + ("/daily" if daily_totals else "/ingest"))
+        .writeStream.foreachBatch(_write_batch(store))
+        .option("checkpointLocation", store.checkpoint)
         .trigger(availableNow=True)
     )
     if query_name:
         query = query.queryName(query_name)
     handle = query.start()
     handle.awaitTermination()
+    if daily_totals:
+        refresh_daily(spark, store)
 
 
 ACCEPTED_SCHEMA = (
