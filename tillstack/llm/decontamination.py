@@ -19,7 +19,7 @@ WINDOW = 10
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # More benchmark windows than this are matched by a shuffled join instead of a set in every task.
 MAX_SET = 200_000
-NO_HITS = F.expr("cast(array() AS array<struct<at: int, n: int, gram: string>>)")
+NO_HITS = "cast(array() AS array<struct<at: int, n: int, gram: string>>)"
 
 
 def words(text: Column) -> Column:
@@ -53,7 +53,7 @@ def find_windows(docs: DataFrame, windows: DataFrame, max_set: int = MAX_SET) ->
     known = grams.limit(max_set + 1).collect()
     if len(known) > max_set:
         return _find_by_join(docs, grams)
-    hits = NO_HITS
+    hits = F.expr(NO_HITS)
     for n in sorted({r["n"] for r in known}):
         hits = F.concat(hits, _scan(n, [r for r in known if r["n"] == n]))
     return docs.withColumn("n_words", F.size("_words").cast("long")).withColumn("hits", hits).drop("_words")
@@ -91,7 +91,7 @@ def _find_by_join(docs: DataFrame, grams: DataFrame) -> DataFrame:
     return (
         docs.join(found, "_key", "left")
         .withColumn("n_words", F.size("_words").cast("long"))
-        .withColumn("hits", F.coalesce("hits", NO_HITS))
+        .withColumn("hits", F.coalesce("hits", F.expr(NO_HITS)))
         .drop("_words", "_key")
     )
 

@@ -18,6 +18,7 @@ from tillstack.llm.tables import stored
 from tillstack.sources.tables import read_table
 
 BLOCK_BYTES = 4096
+NAME = ["level", "bucket", "rank"]
 
 
 def name_blocks(blocks: DataFrame, buckets: int | None = None) -> DataFrame:
@@ -44,8 +45,9 @@ def name_blocks(blocks: DataFrame, buckets: int | None = None) -> DataFrame:
 
 def name_texts(docs: DataFrame, text: Column, keep: list[str], block_bytes: int = BLOCK_BYTES,
                buckets: int | None = None) -> DataFrame:
-    """Columns ``keep`` of every row, with ``bucket`` and ``rank``: equal exactly for equal texts.
+    """Columns ``keep`` of every row, with ``level``, ``bucket`` and ``rank``: equal exactly for equal texts.
 
+    Names are only unique within a round of pairing, so ``level`` tells the rounds apart.
     A null text counts as empty.  The number of rounds is the logarithm of the longest text's
     block count.
     """
@@ -59,7 +61,8 @@ def name_texts(docs: DataFrame, text: Column, keep: list[str], block_bytes: int
         .withColumn("kept", F.when(F.col("at") == 0, F.col("kept")))
     )
     named = stored(name_blocks(blocks, buckets), "named-blocks")
-    done = named.where("left <= 1").select("kept", "bucket", "rank")
+    level = 0
+    done = named.where("left <= 1").select("kept", F.lit(level).alias("level"), "bucket", "rank")
     while not (going := named.where("left > 1")).isEmpty():
         pairs = going.groupBy("row", F.shiftright("at", 1).alias("at")).agg(
             F.max("kept").alias("kept"),
@@ -70,8 +73,9 @@ def name_texts(docs: DataFrame, text: Column, keep: list[str], block_bytes: int
         digits = F.transform("pair", lambda n: F.concat(F.lpad(F.hex(n["bucket"]), 16, "0"), F.lpad(F.hex(n["rank"]), 16, "0")))
         pairs = pairs.select("row", "at", "kept", "left", F.unhex(F.array_join(digits, "")).alias("block"))
         named = stored(name_blocks(pairs, buckets), "named-pairs")
-        done = done.unionByName(named.where("left <= 1").select("kept", "bucket", "rank"))
-    return done.select("kept.*", "bucket", "rank")
+        level += 1
+        done = done.unionByName(named.where("left <= 1").select("kept", F.lit(level).alias("level"), "bucket", "rank"))
+    return done.select("kept.*", *NAME)
 
 
 def exact_groups(docs: DataFrame, keep: list[str] | None = None, **options) -> DataFrame:
@@ -82,20 +86,20 @@ def exact_groups(docs: DataFrame, keep: list[str] | None = None, **options) -> D
     """
     named = name_texts(docs, F.col("text"), keep or ["doc_id"], **options)
     named = stored(named.withColumn("row", F.monotonically_increasing_id()), "named-texts")
-    groups = named.groupBy("bucket", "rank").agg(
+    groups = named.groupBy(*NAME).agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     repeated = stored(groups.where("group_size > 1"), "text-groups")
-    found = named.join(repeated, ["bucket", "rank"], "left")
+    found = named.join(repeated, NAME, "left")
     alone = F.col("group_size").isNull()
     chosen = F.col("doc_id").eqNullSafe(F.col("keep_id"))
     first = stored(
-        found.where(~alone & chosen).groupBy("bucket", "rank").agg(F.min("row").alias("first")), "kept-rows")
+        found.where(~alone & chosen).groupBy(*NAME).agg(F.min("row").alias("first")), "kept-rows")
     return (
-        found.join(first, ["bucket", "rank"], "left")
+        found.join(first, NAME, "left")
         .withColumn("kept", alone | F.coalesce(F.col("row") == F.col("first"), F.lit(False)))
         .withColumn("keep_id", F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")))
         .withColumn("group_size", F.coalesce("group_size", F.lit(1)))
-        .drop("bucket", "rank", "row", "first")
+        .drop(*NAME, "row", "first")
     )
 
 

@@ -72,7 +72,8 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> dict[str, np.nd
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
                 grams, counts = count_grams("\n".join(texts))
-                yield pd.DataFrame({"lang": lang, "gram": grams, "count": counts})
+                if len(grams):
+                    yield pd.DataFrame({"lang": lang, "gram": grams, "count": counts})
 
     totals = (
         docs.select("lang", "text").dropna().mapInPandas(count, "lang string, gram bigint, count bigint")

@@ -28,7 +28,8 @@ RUN_WORDS = 5
 SIMILARITY = 0.8
 # At similarity 0.8 a pair shares no band once in 150,000 times.
 BANDS, BAND_REGISTERS = 30, 5
-MAX_ROUNDS = 6
+# Leaders tried per bucket; copies of one text mostly meet in the first round.
+MAX_ROUNDS = 3
 PIECE_BYTES = 1 << 20
 
 

@@ -28,8 +28,8 @@ from tillstack.sources.tables import read_table
 LENGTH = 400
 ANCHOR = 32
 SHARD_BYTES = 1 << 20
-# An anchor with more different regions than this is spread over tasks string by string.
-MOST_REGIONS = 500
+# An anchor whose regions would overfill a shard is spread over tasks string by string instead.
+MOST_REGIONS = SHARD_BYTES // LENGTH
 # Strings starting in one stretch of a text are handled together.
 STRETCH = 1 << 22
 

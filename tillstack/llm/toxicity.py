@@ -126,7 +126,8 @@ def count_signs(docs: DataFrame, among: set[str] | None = None) -> DataFrame:
             found: Counter = Counter()
             for text in batch["text"]:
                 found.update(word_signs(text) if among is None else word_signs(text) & among)
-            yield pd.DataFrame({"sign": list(found), "docs": list(found.values())})
+            if found:
+                yield pd.DataFrame({"sign": list(found), "docs": list(found.values())})
 
     return docs.select("text").mapInPandas(count, "sign string, docs bigint").groupBy("sign").agg(F.sum("docs").alias("docs"))
 
@@ -198,7 +199,8 @@ def learn_grammar(labelled: DataFrame) -> Grammar:
         finder = learned.finder()
         for batch in batches:
             found = Counter((p, t) for text, t in zip(batch["text"], batch["toxic"]) for p in learned.patterns(text, finder) or ["none"])
-            yield pd.DataFrame([(p, int(t), n) for (p, t), n in found.items()], columns=["pattern", "toxic", "docs"])
+            if found:
+                yield pd.DataFrame([(p, int(t), n) for (p, t), n in found.items()], columns=["pattern", "toxic", "docs"])
 
     seen = labelled.mapInPandas(count, "pattern string, toxic int, docs bigint").groupBy("pattern").agg(
         F.sum("docs").alias("docs"), F.sum(F.col("docs") * F.col("toxic")).alias("toxic")).collect()
