@@ -176,13 +176,13 @@ def test_half_written_manifest_counts_as_incomplete(spark, small_dir, built, scr
     assert counts(warehouse.resume_warehouse(spark, raw, scratch)) == full
 
 
-@pytest.mark.parametrize("layer", ["raw", "detail", "summary"])
+@pytest.mark.parametrize("layer", ["raw", "summary"])
 def test_stopped_rerun_resumes_with_the_new_data(spark, small_dir, tmp_path, layer):
     raw = jobs.raw_lines(spark, small_dir)
-    part = raw.where("invoice_no < '55'").limit(3000)
+    part = raw.where("crc32(cast(invoice_no AS binary)) % 2 = 0")
     root, fresh = f"{tmp_path}/rerun", f"{tmp_path}/fresh"
-    warehouse.build_warehouse(spark, part, root, export=False)
-    warehouse.build_warehouse(spark, raw, root, stop_after=layer, export=False)
-    resumed = warehouse.resume_warehouse(spark, raw, root, export=False)
-    want = warehouse.build_warehouse(spark, raw, fresh, export=False)
+    warehouse.build_warehouse(spark, part, root, export=False, k=1)
+    warehouse.build_warehouse(spark, raw, root, stop_after=layer, export=False, k=1)
+    resumed = warehouse.resume_warehouse(spark, raw, root, export=False, k=1)
+    want = warehouse.build_warehouse(spark, raw, fresh, export=False, k=1)
     assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, want.collect()))

@@ -95,8 +95,9 @@ def nearest_centre(centres: Sequence[Sequence[float]], cols: Sequence[str] = Z_C
     return F.when(_complete(None, cols), nearest)
 
 
-# Parts of the clustering input.  It must not follow the cluster's size, or segments would too.
-CLUSTER_PARTS = 64
+# Users in a part of the clustering input.  The number of parts follows the data alone; if it
+# followed the cluster's size, segments would too.
+USERS_PER_PART = 500_000
 
 
 def _kmeans_centres(points: DataFrame, k: int, seed: int, max_iter: int, tol: float) -> list[list[float]]:
@@ -127,11 +128,12 @@ def fit_clusters(
     """
     z = standardize_features(users, id_columns, keep)
     # K-means|| seeding samples by partition and row position.  A hash partitioning on the
-    # user ids into a constant number of parts, sorted by id within each part, gives the same
+    # user ids into parts of a constant size, sorted by id within each part, gives the same
     # input layout on every cluster, so a rebuild reproduces the same clusters.
+    parts = users.count() // USERS_PER_PART + 4
     points = (
         z.filter(F.col("z_r").isNotNull())
-        .repartition(CLUSTER_PARTS, *id_columns)
+        .repartition(parts, *id_columns)
         .sortWithinPartitions(*id_columns)
         .select(*Z_COLUMNS)
         .persist(StorageLevel.MEMORY_AND_DISK)
