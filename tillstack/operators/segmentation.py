@@ -143,6 +143,8 @@ def fit_clusters(
         distinct_points = points.dropDuplicates().limit(k).count()
         if distinct_points == 0:
             centres: list[list[float]] = []
+        elif min(k, distinct_points) == 1:
+            centres = [list(points.agg(*[F.avg(z_) for z_ in Z_COLUMNS]).first())]
         else:
             centres = _kmeans_centres(points, min(k, distinct_points), seed, max_iter, tol)
     finally:
