@@ -88,7 +88,10 @@ def test_mixture_meets_targets(docs):
     assert all(taken[s] <= target[s] + 1 for s in target)
 
 
-def test_near_copies_share_a_group(docs, rows):
+@pytest.mark.parametrize("crowded", [False, True])
+def test_near_copies_share_a_group(docs, rows, crowded, monkeypatch):
+    if crowded:  # All texts meet in one bucket, so most pairs need a later leader.
+        monkeypatch.setattr(near_dedup, "band_buckets", lambda texts: [np.zeros(1, np.int64)] * len(texts))
     group = {r["doc_id"]: r["group"] for r in near_dedup.group_documents(docs.select("doc_id", "text")).collect()}
     runs = {}
     for i, text, *_ in rows:

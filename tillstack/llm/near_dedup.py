@@ -6,9 +6,10 @@ first arrival at each register signs the text.  Later arrivals cannot win once e
 has an earlier one, so each text stops early.  Two texts agree in a register with a probability
 equal to their probability Jaccard similarity.
 
-Texts that agree in a whole band of registers are candidates.  They are compared with one
-leader of their bucket, never all with all, and the comparison uses the full texts.  Where a
-bucket still holds several groups, further rounds compare them through other leaders.
+Texts that agree in a whole band of registers are candidates.  Each round compares a few leaders
+of every bucket with the members outside their groups, using the full texts, and then retires
+them.  A bucket is done when one group is left in it, so copies are never compared all with all,
+and no candidate pair stays unexamined unless its texts are in one group already.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstack.llm import tokens
@@ -28,8 +29,9 @@ RUN_WORDS = 5
 SIMILARITY = 0.8
 # At similarity 0.8 a pair shares no band once in 150,000 times.
 BANDS, BAND_REGISTERS = 30, 5
-# Leaders tried per bucket; copies of one text mostly meet in the first round.
-MAX_ROUNDS = 3
+# Each round takes so many times the leaders of the last: the first finds most copies, and the
+# number of rounds stays the logarithm of a bucket's size.
+MORE_LEADERS = 4
 PIECE_BYTES = 1 << 20
 
 
@@ -173,26 +175,33 @@ def near_groups(docs: DataFrame) -> DataFrame:
         docs.select(key.alias("key"), "text").join(roots.select("key"), "key", "left_semi").dropDuplicates(["key"]),
         "candidate-texts")
 
-    tried = None
-    for step in range(MAX_ROUNDS):
-        # Another leader in every round, shared by all buckets so that copies meet the same one.
-        placed = members.join(roots, "key").select("bucket", "key", "root", F.struct(F.xxhash64(F.lit(step), "key").alias("order"), "key", "root").alias("at"))
-        leaders = placed.groupBy("bucket").agg(F.min("at").alias("leader"), F.min("root").alias("low"), F.max("root").alias("high"))
-        apart = stored(leaders.where("low < high").select("bucket", "leader"), "bucket-leaders")
-        pairs = placed.join(apart, "bucket").where("root <> leader.root").select(
-            F.least("key", "leader.key").alias("a"), F.greatest("key", "leader.key").alias("b")).distinct()
+    tried, most = None, 1
+    while True:
+        placed = members.join(roots, "key").select("bucket", "key", "root")
+        several = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        placed = stored(placed.join(several.select("bucket"), "bucket", "left_semi"), "open-buckets")
+        if placed.isEmpty():
+            return roots
+        # Leaders come from a bucket's smallest groups: few comparisons empty those.  The hash makes
+        # buckets with the same members choose the same leaders.
+        groups = placed.groupBy("bucket", "root").agg(
+            F.count("*").alias("size"), F.min(F.struct(F.xxhash64("key").alias("order"), "key")).alias("first"))
+        rank = F.row_number().over(Window.partitionBy("bucket").orderBy("size", "first"))
+        leaders = stored(
+            groups.withColumn("rank", rank).where(F.col("rank") <= most)
+            .select("bucket", F.col("first.key").alias("leader"), F.col("root").alias("leader_root")), "bucket-leaders")
+        pairs = placed.join(leaders, "bucket").where("root <> leader_root").select(
+            F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct()
+        members = placed.select("bucket", "key").join(leaders.select("bucket", F.col("leader").alias("key")), ["bucket", "key"], "left_anti")
+        most *= MORE_LEADERS
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = stored(pairs, "candidate-pairs")
         tried = pairs if tried is None else tried.union(pairs)
-        links = stored(similar_pairs(pairs, texts), "similar-pairs")
-        if links.isEmpty() and step:
-            break
-        ends = links
+        ends = stored(similar_pairs(pairs, texts), "similar-pairs")
         for side in ("a", "b"):
             ends = ends.join(roots.select(F.col("key").alias(side), "root"), side).drop(side).withColumnRenamed("root", side)
         roots = merge_links(roots, stored(ends.select("a", "b").where("a <> b").distinct(), "group-links"))
-    return roots
 
 
 def group_documents(docs: DataFrame) -> DataFrame:
