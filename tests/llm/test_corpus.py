@@ -164,6 +164,17 @@ def test_languages_and_toxicity(spark):
     assert all(r["predicted"] == r["toxic"] for r in scored)
 
 
+@pytest.mark.parametrize("text, patterns", [
+    ("He said you are a grumpf. You are a blorg.", {"reported insult": 1, "targeted insult": 1}),
+    ("You are not a grumpf. You are not a blorg.", {"negated insult": 2}),
+    ("You grumpf!Not a blorg;a tree\nblorg", {"targeted insult": 1, "negated insult": 1, "insult": 1}),
+])
+def test_neighbouring_clauses_are_read_apart(text, patterns):
+    # Made-up sentences; "grumpf" and "blorg" stand for insults.
+    grammar = toxicity.Grammar(insults={"grumpf", "blorg"})
+    assert grammar.patterns(text, grammar.finder()) == patterns
+
+
 def test_stages_take_empty_and_odd_tables(spark, docs, empty, tmp_path):
     spark.createDataFrame([("i", "a b c")], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     for table in (empty, docs):

@@ -97,10 +97,11 @@ class Grammar:
             first = end - length + 1
             if first < done or first and WORD.match(text[first - 1]):
                 continue
-            start = 1 + max(text.rfind(mark, done + 1 if done >= 0 else 0, first) for mark in ".!?;:\n")
+            # The last clause's end mark may be the one that starts this clause.
+            start = 1 + max(text.rfind(mark, max(done, 0), first) for mark in ".!?;:\n")
             stop = CLAUSE_END.search(text, end)
             done = stop.start() if stop else len(text)
-            if pattern := self.clause_pattern(text[max(start, 0):done]):
+            if pattern := self.clause_pattern(text[start:done]):
                 found[pattern] += 1
         return found
 
