@@ -164,6 +164,19 @@ def test_languages_and_toxicity(spark):
     assert all(r["predicted"] == r["toxic"] for r in scored)
 
 
+def test_insults_outlive_near_copies_and_shared_sentences(spark):
+    # Invented words; "grumpf" stands for an insult, and so do the words of the shared sentence.
+    rng = random.Random(3)
+    make = lambda words: " ".join("".join(rng.choices("abcde", k=3)) for _ in range(words))
+    copied = f"{make(60)} quork vimple zandor yelloth {make(60)} grumpf"
+    toxic = [f"{copied} {make(1)}" for _ in range(40)] + [f"{make(40)} grumpf {make(5)}" for _ in range(30)]
+    toxic += [f"{make(40)}. snorvel wuzzock jirbin plonther kwazzle. {make(5)}" for _ in range(30)]
+    rows = [(t, 1) for t in toxic] + [(make(50), 0) for _ in range(300)]
+    grammar = toxicity.learn_grammar(spark.createDataFrame(rows, "text string, toxic int"))
+    assert all(map(grammar.is_insult, "grumpf snorvel wuzzock jirbin plonther kwazzle".split()))
+    assert not any(map(grammar.is_insult, "quork vimple zandor yelloth".split()))
+
+
 @pytest.mark.parametrize("text, patterns", [
     ("He said you are a grumpf. You are a blorg.", {"reported insult": 1, "targeted insult": 1}),
     ("You are not a grumpf. You are not a blorg.", {"negated insult": 2}),

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstack.llm.near_dedup import near_groups
 from tillstack.llm.tables import stored
 from tillstack.sources.tables import read_table
 
@@ -31,8 +32,6 @@ WORD = re.compile(r"[^\W\d_]+")
 CLAUSE_END = re.compile(r"[.!?;:\n]")
 SHORTEST_BEGINNING = 4
 LONGEST_BEGINNING = 7
-# A sign with so many others in the same texts comes from copies of one text.
-MAX_COMPANIONS = 3
 
 # Function words that the transducers read, in English, German, French and Spanish.
 NEGATIONS = "not no never isn't aren't nicht kein keine nie ne pas jamais nunca tampoco".split()
@@ -119,38 +118,49 @@ def word_signs(text: str) -> set[str]:
     return words | {f"{w[:n]}*" for w in words for n in range(SHORTEST_BEGINNING, min(LONGEST_BEGINNING, len(w)) + 1)}
 
 
+def with_groups(docs: DataFrame) -> DataFrame:
+    """Add ``group`` to distinct texts: equal for near copies, null for texts that resemble no other."""
+    groups = near_groups(docs).select("key", F.hex("root").alias("group"))
+    return docs.withColumn("key", F.unhex(F.md5("text"))).join(groups, "key", "left").drop("key")
+
+
 def count_signs(docs: DataFrame, among: set[str] | None = None) -> DataFrame:
-    """(sign, docs): in how many texts each sign, or each of ``among``, occurs."""
+    """(sign, docs): in how many texts each sign, or each of ``among``, occurs.
+
+    Texts of one ``group`` count as one text; those without a group count singly.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found: Counter = Counter()
-            for text in batch["text"]:
-                found.update(word_signs(text) if among is None else word_signs(text) & among)
-            if found:
-                yield pd.DataFrame({"sign": list(found), "docs": list(found.values())})
+            found: defaultdict = defaultdict(Counter)
+            for text, group in zip(batch["text"], batch["group"]):
+                found[group].update(word_signs(text) if among is None else word_signs(text) & among)
+            rows = [(sign, group, n) for group, signs in found.items() for sign, n in signs.items()]
+            if rows:
+                yield pd.DataFrame(rows, columns=["sign", "group", "docs"])
 
-    return docs.select("text").mapInPandas(count, "sign string, docs bigint").groupBy("sign").agg(F.sum("docs").alias("docs"))
+    counted = docs.select("text", "group").mapInPandas(count, "sign string, group string, docs bigint")
+    once = F.when(F.col("group").isNull(), F.col("docs")).otherwise(1)
+    return counted.groupBy("sign", "group").agg(F.sum("docs").alias("docs")).groupBy("sign").agg(F.sum(once).alias("docs"))
 
 
 def independent_signs(toxic: DataFrame, telling: set[str], least: int) -> list[str]:
     """The signs that mark toxic texts on their own.
 
-    Near copies of one toxic text share many words, which all mark the same texts; a sign with
-    several such companions is left out.  Of a word and its beginnings, the one that marks most
-    texts stays, the longest if equal; a shorter one must mark ``least`` further texts.  The
+    Of a word and its beginnings, the one that marks most texts stays, the longest if equal; a
+    shorter one must mark ``least`` further texts.  Texts of one ``group`` count as one.  The
     texts are a bounded training sample.
     """
 
     def marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"signs": [sorted(word_signs(text) & telling) for text in batch["text"]]})
+            yield pd.DataFrame({"group": batch["group"], "signs": [sorted(word_signs(text) & telling) for text in batch["text"]]})
 
-    signs_of = toxic.select("text").mapInPandas(marks, "signs array<string>").toPandas()["signs"]
-    texts: dict[str, set[int]] = {}
-    for number, signs in enumerate(signs_of):
+    marked = toxic.select("text", "group").mapInPandas(marks, "group string, signs array<string>").toPandas()
+    texts: dict[str, set[int | str]] = {}
+    for number, (group, signs) in enumerate(zip(marked["group"], marked["signs"])):
         for sign in signs:
-            texts.setdefault(sign, set()).add(number)
+            texts.setdefault(sign, set()).add(group or number)
 
     def related(a: str, b: str) -> bool:
         a, b = a.rstrip("*"), b.rstrip("*")
@@ -161,12 +171,7 @@ def independent_signs(toxic: DataFrame, telling: set[str], least: int) -> list[s
         kin = [c for c in chosen if related(c, sign)]
         if any(sign.startswith(c[:-1]) for c in kin if c[-1] == "*"):
             continue
-        if len(texts[sign].difference(*(texts[c] for c in kin))) < least:
-            continue
-        together = Counter(t for number in texts[sign] for t in signs_of[number])
-        companions = {t[:SHORTEST_BEGINNING] for t, n in together.items()
-                      if n >= 0.7 * max(len(texts[sign]), len(texts[t])) and not related(t, sign)}
-        if len(companions) < MAX_COMPANIONS:
+        if len(texts[sign].difference(*(texts[c] for c in kin))) >= least:
             chosen.append(sign)
     return chosen
 
@@ -175,7 +180,8 @@ def learn_grammar(labelled: DataFrame) -> Grammar:
     """Learn from rows of (text, toxic).  Equal texts count once; without toxic rows nothing matches.
 
     A sign enters the lexicon if toxic documents hold it so often that, among all signs tried,
-    chance would hardly produce one like it, and clean documents almost never hold it.
+    chance would hardly produce one like it, and clean documents almost never hold it.  Near
+    copies of a toxic text count once there: words that only they share say nothing of others.
     """
     labelled = stored(
         labelled.dropna(subset=["text", "toxic"]).groupBy("text").agg(F.max("toxic").alias("toxic")), "labelled-texts")
@@ -184,12 +190,14 @@ def learn_grammar(labelled: DataFrame) -> Grammar:
     grammar = Grammar(rest=n_toxic / max(1, n_toxic + n_clean))
     if not n_toxic:
         return grammar
+    toxic = stored(with_groups(toxic), "toxic-texts")
+    n_groups = toxic.select(F.count_if(F.col("group").isNull()) + F.countDistinct("group")).first()[0]
     signs = stored(count_signs(toxic), "toxic-signs")
     doubt = math.log(100 * max(1, signs.count()))
-    share = n_toxic / (n_toxic + n_clean + 1)
+    share = n_groups / (n_groups + n_clean + 1)
     least = max(3, math.ceil(doubt / -math.log(share)))
     often = {r["sign"]: r["docs"] for r in signs.where(F.col("docs") >= least).collect()}
-    elsewhere = {r["sign"]: r["docs"] for r in count_signs(clean, set(often)).collect()}
+    elsewhere = {r["sign"]: r["docs"] for r in count_signs(clean.withColumn("group", F.lit(None).cast("string")), set(often)).collect()}
     telling = {s for s, n in often.items() if elsewhere.get(s, 0) <= 0.02 * n}
     chosen = independent_signs(toxic, telling, least)
     grammar.insults = {s for s in chosen if s[-1] != "*"}
