@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -105,6 +106,13 @@ def test_near_copies_share_a_group(docs, rows, crowded, monkeypatch):
     assert len({g for g in group.values()}) > 35
 
 
+def test_a_much_repeated_line_does_not_hide_a_near_copy():
+    rng = random.Random(7)
+    text, line = sentence(rng, 204), sentence(rng, 10)
+    single, repeated = near_dedup.band_buckets(pa.array([text, " ".join([text] + [line] * 300)]))
+    assert set(single) & set(repeated)
+
+
 @pytest.mark.parametrize("most", [None, 0])
 def test_repeated_strings_are_removed(docs, rows, most, monkeypatch):
     if most is not None:

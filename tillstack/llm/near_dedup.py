@@ -76,18 +76,29 @@ def sign_texts(text: np.ndarray, runs: np.ndarray, weights: np.ndarray, n_texts:
     return winner.reshape(n_texts, registers)
 
 
+def signed_bands(text: np.ndarray, runs: np.ndarray, weights: np.ndarray, n_texts: int) -> list[np.ndarray]:
+    """For every text the bucket of each band; none for a text without runs."""
+    bands = sign_texts(text, runs, weights, n_texts, BANDS * BAND_REGISTERS).reshape(n_texts, BANDS, BAND_REGISTERS)
+    mix = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), bands.shape[:2]).copy()
+    for k in range(BAND_REGISTERS):
+        mix = tokens.mixed(mix * np.uint64(3) + bands[:, :, k])
+    filled = np.bincount(text, minlength=n_texts) > 0
+    return [row if some else row[:0] for row, some in zip(mix.view(np.int64), filled)]
+
+
 def band_buckets(texts: pa.Array) -> list[np.ndarray]:
-    """For every text the bucket of each band; none for a text without words."""
+    """For every text its buckets; none for a text without words.
+
+    A text that repeats runs is signed twice, with its counts and with every run counted once,
+    so that it meets texts alike by either similarity.  Without repeats both are the same.
+    """
     buckets = []
     for _, data, ends in tokens.text_pieces(texts, PIECE_BYTES):
         text, runs, counts = weighted_runs(data, ends)
-        signed = sign_texts(text, runs, counts.astype(float), len(ends), BANDS * BAND_REGISTERS)
-        bands = signed.reshape(len(ends), BANDS, BAND_REGISTERS)
-        mix = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), bands.shape[:2]).copy()
-        for k in range(BAND_REGISTERS):
-            mix = tokens.mixed(mix * np.uint64(3) + bands[:, :, k])
-        filled = np.bincount(text, minlength=len(ends)) > 0
-        buckets += [row if some else row[:0] for row, some in zip(mix.view(np.int64), filled)]
+        repeats = (np.bincount(text[counts > 1], minlength=len(ends)) > 0)[text]
+        weighted = signed_bands(text, runs, counts.astype(float), len(ends))
+        plain = signed_bands(text[repeats], runs[repeats], np.ones(repeats.sum()), len(ends))
+        buckets += [np.concatenate(both) for both in zip(weighted, plain)]
     return buckets
 
 
