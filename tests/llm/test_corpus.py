@@ -172,6 +172,11 @@ def test_languages_and_toxicity(spark):
     assert all(r["predicted"] == r["toxic"] for r in scored)
 
 
+def test_unlabelled_documents_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 ...", None), (3, None, None), (4, "é", None)], "doc_id int, text string, lang string")
+    assert {r["doc_id"] for r in language_id.keep_identified(docs).collect()} == {1, 4}
+
+
 def test_insults_outlive_near_copies_and_shared_sentences(spark):
     # Invented words; "grumpf" stands for an insult, and so do the words of the shared sentence.
     rng = random.Random(3)

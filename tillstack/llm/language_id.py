@@ -130,10 +130,13 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     """The documents whose language can be told, columns unchanged.
 
     Profiles are learned from the documents' own ``lang`` values.  Null texts and texts without
-    letters go; where no document has a language, all go.
+    letters go; where no document has a language, all others stay.
     """
+    profiles = learn_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     whole = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    found = identify_languages(whole, learn_profiles(docs))
+    found = identify_languages(whole, profiles)
     return found.where(F.col("lang_pred") != UNKNOWN).select("row.*")
 
 
