@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tillstack.llm import (
@@ -55,6 +56,14 @@ def test_shards_are_full_and_gapless(docs, rows):
     assert max(map(len, placed.values())) - min(map(len, placed.values())) <= 1
 
 
+def test_crowded_ring_positions_are_split(spark):
+    assert sharding.position_cells({3: 20, 9: 21, 11: 500}, 20) == {9: 2, 11: 25}
+    docs = spark.range(600).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"), F.col("id").cast("string").alias("text"))
+    placed = sharding.assign_shards(docs, 4, cell_rows=20).collect()
+    assert len({r["text"] for r in placed}) == 600
+    assert sorted((r["shard"], r["slot"]) for r in placed) == [(s, k) for s in range(4) for k in range(150)]
+
+
 @pytest.mark.parametrize("buckets", [None, 2])
 def test_exact_groups(docs, rows, buckets):
     got = exact_dedup.exact_groups(docs.select("doc_id", "text"), ["doc_id"], block_bytes=64, buckets=buckets).collect()

@@ -67,6 +67,11 @@ def fill_ring(counts: dict[int, int], owners: list[int], shards: int) -> list[di
     return runs
 
 
+def position_cells(counts: dict[int, int], cell_rows: int) -> dict[int, int]:
+    """Cells of about ``cell_rows`` rows for every position that holds more than one of them."""
+    return {position: -(-count // cell_rows) for position, count in counts.items() if count > cell_rows}
+
+
 def assign_shards(docs: DataFrame, shards: int, nodes: int = 64, cell_rows: int = 20_000) -> DataFrame:
     """Add ``shard`` (0 .. shards-1) and ``slot`` (gapless from 0 in each shard) to every row.
 
@@ -82,13 +87,16 @@ def assign_shards(docs: DataFrame, shards: int, nodes: int = 64, cell_rows: int
     position = F.pmod(F.xxhash64(F.lit("ring"), F.col("doc_id")), F.lit(RING)).cast("int")
 
     counts = {r[0]: r[1] for r in docs.groupBy(position).count().collect()}
-    cells = max(1, sum(counts.values()) // (RING * cell_rows))
+    cells = position_cells(counts, cell_rows)
     placed = docs.select(
         F.struct(*columns).alias("row"),
         position.alias("position"),
-        F.pmod(F.xxhash64(F.lit("cell"), *content), F.lit(cells)).alias("cell"),
+        F.xxhash64(F.lit("cell"), *content).alias("cell"),
         F.xxhash64(*content).alias("order"),
     )
+    split = literal_table(spark, [{"position": p, "cells": n} for p, n in cells.items()], "position: int, cells: int")
+    placed = placed.join(F.broadcast(split), "position", "left").withColumn(
+        "cell", F.pmod("cell", F.coalesce("cells", F.lit(1)))).drop("cells")
     before = Window.partitionBy("position").orderBy("cell")
     cell_starts = placed.groupBy("position", "cell").count().select(
         "position", "cell", (F.sum("count").over(before) - F.col("count")).alias("start"))
@@ -98,7 +106,7 @@ def assign_shards(docs: DataFrame, shards: int, nodes: int = 64, cell_rows: int
 
     ranked = placed.withColumn(
         "rank", F.row_number().over(Window.partitionBy("position", "cell").orderBy("order")) - 1)
-    if cells > 1:
+    if cells:
         ranked = ranked.join(cell_starts, ["position", "cell"]).withColumn("rank", F.col("rank") + F.col("start"))
     run = F.element_at(F.filter("runs", lambda r: r["first"] <= F.col("rank")), -1)
     return (
