@@ -118,3 +118,13 @@ def test_long_and_odd_fields(spark):
     accepted, quarantine = feed.ingest_feed_lines(spark.createDataFrame(rows, "file_name string, line_no bigint, line string"))
     assert {r["line_no"]: r["description"] for r in accepted.collect()} == {1: long_text, 2: '"' * 5_000, 3: '7" MUG'}
     assert sorted(r["line_no"] for r in quarantine.collect()) == [4, 5]
+
+
+def test_lines_with_very_many_commas(spark):
+    # Made-up lines with more commas than Spark's parser takes; in the last two a quoted field holds them.
+    commas = "," * 30_000
+    lines = [commas, "a,b,c,1,d,2,3" + commas, f'a,b,"x{commas}""y""",1,d,2,3,e', f'a,b,"{commas}{chr(34) * 60_000}",1,d,2,3,e', f'a,"{commas}",1']
+    table = spark.createDataFrame([("f", k, line) for k, line in enumerate(lines)], "file_name string, line_no bigint, line string")
+    accepted, quarantine = feed.ingest_feed_lines(table)
+    assert {r["line_no"]: r["description"] for r in accepted.collect()} == {2: f'x{commas}"y"', 3: commas + '"' * 30_000}
+    assert {r["line_no"]: r["line"] for r in quarantine.collect()} == {k: lines[k] for k in (0, 1, 4)}

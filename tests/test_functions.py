@@ -10,7 +10,8 @@ from tillstack.functions.calendar import parse_invoice_time
 from tillstack.functions.money import money_sum, percent, share_percent
 
 
-@pytest.mark.parametrize("part, whole, want", [(50, 1_000_001, 0.0), (1, 3, 33.33), (1, 800, 0.13), (2, 0, 0.0), (5, 5, 100.0)])
+@pytest.mark.parametrize("part, whole, want", [(50, 1_000_001, 0.0), (1, 3, 33.33), (1, 800, 0.13), (2, 0, 0.0), (5, 5, 100.0),
+                                               (-6, 975, -0.62), (-1, 800, -0.13), (6, -975, -0.62), (-3, -8, 37.5), (-1, 1_000_000, 0.0)])
 def test_percentages_round_once(spark, part, whole, want):
     row = spark.range(1).select(
         percent(F.lit(part), F.lit(whole)), share_percent(F.lit(part).cast("decimal(14,2)"), F.lit(whole).cast("decimal(14,2)"))).first()

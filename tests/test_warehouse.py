@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillstack import jobs
 from tillstack.operators import cleaning, summaries
 from tillstack.plans import warehouse
-from tillstack.schema import WAREHOUSE_TABLES
+from tillstack.schema import BASE_COLUMNS, WAREHOUSE_TABLES
 from tillstack.sources.sinks import BOM, read_export, write_table
 from tillstack.sources.tables import read_invoice_lines, read_table
 
@@ -143,8 +143,45 @@ def test_rebuild_one_layer_from_the_stored_one_before(spark, built, scratch):
     out = counts(warehouse.rebuild_layer(spark, copy, "summary"))
     assert out == {n: full[n] for n in ("dws_user", "dws_product", "dws_daily", "dws_country")}
     assert table_rows(spark, copy, "dws_country") == before
-    with pytest.raises(ValueError):
-        warehouse.rebuild_layer(spark, copy, "raw")
+    assert warehouse.read_manifest(spark, copy, "metrics") is None
+    assert counts(warehouse.resume_warehouse(spark, None, copy)) == full
+
+
+@pytest.mark.parametrize("damage", ["no record", "table missing", "table partly written", "unknown layer", "no raw input"])
+def test_failed_rebuild_changes_nothing(spark, built, scratch, damage):
+    copy = os.path.join(scratch, "copy")
+    shutil.copytree(built[0], copy)
+    layer, error = "dws", warehouse.LayerIncomplete
+    if damage == "no record":
+        shutil.rmtree(os.path.join(copy, "_manifest", "detail.parquet"))
+    elif damage == "table missing":
+        shutil.rmtree(os.path.join(copy, "dwd_return_detail.parquet"))
+    elif damage == "table partly written":
+        write_table(read_table(spark, built[0], "dwd_retail_detail").limit(9), copy, "dwd_retail_detail")
+    else:
+        layer, error = {"unknown layer": "dwx", "no raw input": "ods"}[damage], ValueError
+    files = {p: os.path.getmtime(os.path.join(d, p)) for d, _, names in os.walk(copy) for p in names}
+    with pytest.raises(error):
+        warehouse.rebuild_layer(spark, copy, layer)
+    assert {p: os.path.getmtime(os.path.join(d, p)) for d, _, names in os.walk(copy) for p in names} == files
+
+
+def test_build_from_csv_equals_build_from_table(spark, small_dir, built, scratch):
+    raw = read_invoice_lines(spark, small_dir).select(*BASE_COLUMNS)
+    path = os.path.join(scratch, "lines")
+    raw.write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, emptyValue="")
+    got = counts(warehouse.build_from_csv(spark, path, f"{scratch}/wh"))
+    assert got == built[1]
+    assert table_rows(spark, f"{scratch}/wh", "dws_daily") == table_rows(spark, built[0], "dws_daily")
+    profile = read_table(spark, f"{scratch}/wh", "report_source").first()
+    assert (profile["row_count"], profile["column_names"]) == (got["ods_retail"], list(BASE_COLUMNS))
+    assert read_table(spark, f"{scratch}/wh", "report_months").agg(F.sum("rows")).first()[0] == got["ods_retail"]
+
+
+def test_kept_layers_must_pass_new_bounds(spark, built):
+    with pytest.raises(warehouse.LayerCheckFailed) as failure:
+        warehouse.resume_warehouse(spark, None, built[0], bounds={"dws_user": 10**9})
+    assert failure.value.layer == "summary"
 
 
 def test_csv_export_with_mark_and_precomputed_columns(spark, scratch):

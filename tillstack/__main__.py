@@ -32,7 +32,7 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--min-rows", type=int, default=1, help="minimum rows of every table")
     p = sub.add_parser("rebuild")
     p.add_argument("--output", required=True)
-    p.add_argument("--layer", required=True, choices=[n for n in warehouse.LAYER_NAMES if n != "raw"])
+    p.add_argument("--layer", required=True, choices=[n for n in (*warehouse.LAYER_NAMES, *warehouse.LAYER_PREFIXES) if n not in ("raw", "ods")])
     p = sub.add_parser("ingest")
     p.add_argument("--landing", required=True)
     p.add_argument("--output", required=True)

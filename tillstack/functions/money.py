@@ -40,14 +40,15 @@ def mean_to_cent(col: Column | str, dtype=TOTAL_AMOUNT) -> Column:
 
 
 def _hundredths(part: Column, whole: Column) -> Column:
-    """100 × part / whole for whole numbers, half up to 2 decimals, in one exact division."""
+    """100 × part / whole for whole numbers, half away from zero to 2 decimals, in one exact division."""
     part, whole = part.cast("decimal(28,0)"), whole.cast("decimal(28,0)")
-    rounded = F.call_function("div", part * 20000 + whole, F.nullif(whole, F.lit(0)) * 2)
-    return F.coalesce(rounded, F.lit(0)).cast("double") / 100
+    size = F.call_function("div", F.abs(part) * 20000 + F.abs(whole), F.nullif(F.abs(whole), F.lit(0)) * 2)
+    signed = F.when((part < 0) != (whole < 0), -size).otherwise(size)
+    return F.coalesce(signed, F.lit(0)).cast("double") / 100
 
 
 def percent(part: Column, whole: Column) -> Column:
-    """100 × part / whole of two counts, half up to 2 decimals, as double; 0 when whole is 0."""
+    """100 × part / whole of two counts, half away from zero to 2 decimals, as double; 0 when whole is 0."""
     return _hundredths(part, whole)
 
 

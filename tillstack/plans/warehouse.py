@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillstack.operators.cleaning import split_detail
 from tillstack.operators.metrics import monthly_trend, repurchase_rate, top_products
-from tillstack.operators.quality import check_row_counts
+from tillstack.operators.quality import check_row_counts, monthly_row_counts, source_profile
 from tillstack.operators.segmentation import rfm_segments
 from tillstack.operators.summaries import (
     country_summary,
@@ -30,7 +30,7 @@ from tillstack.operators.summaries import (
 )
 from tillstack.schema import LAYERS
 from tillstack.sources.sinks import export_csv, register_view, write_table
-from tillstack.sources.tables import conform_raw, read_table
+from tillstack.sources.tables import conform_raw, read_lines_csv, read_table
 
 LAYER_NAMES = tuple(name for name, _ in LAYERS)
 LAYER_TABLES = dict(LAYERS)
@@ -47,6 +47,17 @@ EXPORTS = {
 }
 
 
+# What Spark says of a manifest that is missing, or was left half-written by a stopped run.
+INCOMPLETE_SIGNS = ("PATH_NOT_FOUND", "is not a Parquet file", "UNABLE_TO_INFER_SCHEMA", "CANNOT_READ_FILE_FOOTER")
+
+# Layers also go by the prefix of their tables.
+LAYER_PREFIXES = {tables[0].partition("_")[0]: name for name, tables in LAYERS}
+
+
+class LayerIncomplete(RuntimeError):
+    """A layer cannot be rebuilt, because the stored layer before it is missing or partly written."""
+
+
 class LayerCheckFailed(RuntimeError):
     """A layer's table has fewer rows than its bound; later layers were not built."""
 
@@ -193,12 +204,17 @@ def stored_counts(spark: SparkSession, root: str, layer: str) -> DataFrame:
 
 
 def read_manifest(spark: SparkSession, root: str, layer: str) -> DataFrame | None:
-    """The recorded counts of a completely stored layer, or None if it is not complete."""
+    """The recorded counts of a completely stored layer, or None if it is not complete.
+
+    Other errors, such as a storage system that does not answer, are raised: they say nothing
+    about the layer.
+    """
     try:
         manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(_manifest_path(root, layer))
         names = {r["table_name"] for r in manifest.select("table_name").collect()}
-    except (PySparkException, Py4JJavaError):
-        # Missing, or left half-written by a stopped run: either way not complete.
+    except (PySparkException, Py4JJavaError) as error:
+        if not any(sign in str(error) for sign in INCOMPLETE_SIGNS):
+            raise
         return None
     return manifest if names == set(LAYER_TABLES[layer]) else None
 
@@ -260,6 +276,8 @@ def resume_warehouse(
 ) -> DataFrame:
     """Finish an interrupted build: keep complete layers, rebuild from the first incomplete.
 
+    Kept layers must pass ``bounds`` as well.
+
     Complete layers are read from their manifests, not recomputed.  The first layer without
     a complete manifest and every later layer are rebuilt and overwritten, so a partly
     written table never remains final.  After a successful build this changes nothing.
@@ -270,18 +288,62 @@ def resume_warehouse(
         if manifest is None:
             rebuilt = build_warehouse(spark, raw, root, bounds=bounds, start=layer, **options)
             return _union(kept + [rebuilt])
+        if bounds is not None:
+            manifest = check_row_counts(table_counts_of(manifest), bounds)
+            if not manifest.where(~F.col("passed")).isEmpty():
+                raise LayerCheckFailed(layer, _union(kept + [manifest]))
         kept.append(manifest)
     return _union(kept)
 
 
-def rebuild_layer(spark: SparkSession, root: str, layer: str, **options) -> DataFrame:
-    """Rebuild one stored layer from the stored layer before it (raw needs ``raw=``)."""
-    raw = options.pop("raw", None)
-    if layer == "raw" and raw is None:
+def require_complete(spark: SparkSession, root: str, layer: str) -> None:
+    """Raise :class:`LayerIncomplete` unless every table of ``layer`` is stored as recorded."""
+    manifest = read_manifest(spark, root, layer)
+    if manifest is None:
+        raise LayerIncomplete(f"layer {layer!r} is not completely stored; resume the build first")
+    try:
+        stored = {tuple(r) for r in stored_counts(spark, root, layer).collect()}
+    except (PySparkException, Py4JJavaError) as error:
+        raise LayerIncomplete(f"a table of layer {layer!r} cannot be read") from error
+    if stored != {tuple(r) for r in table_counts_of(manifest).collect()}:
+        raise LayerIncomplete(f"the tables of layer {layer!r} differ from what was recorded")
+
+
+def rebuild_layer(
+    spark: SparkSession, root: str, layer: str, *, raw: DataFrame | None = None, **options
+) -> DataFrame:
+    """Rebuild one stored layer from the stored layer before it alone; the raw layer from ``raw``.
+
+    ``layer`` is a layer's name or the prefix of its tables (``detail`` or ``dwd``).  Later layers
+    no longer count as complete, so :func:`resume_warehouse` rebuilds them.  An unknown layer, or a
+    layer before it that is missing or partly written, is an error, and nothing is changed.
+    """
+    layer = LAYER_PREFIXES.get(layer, layer)
+    if layer not in LAYER_NAMES:
+        raise ValueError(f"unknown layer {layer!r}; there are {', '.join(LAYER_NAMES)}")
+    if layer != LAYER_NAMES[0]:
+        require_complete(spark, root, LAYER_NAMES[LAYER_NAMES.index(layer) - 1])
+    elif raw is None:
         raise ValueError("rebuilding the raw layer needs the raw input as raw=")
     return build_warehouse(spark, raw, root, start=layer, stop_after=layer, **options)
 
 
+def build_from_csv(spark: SparkSession, path: str, root: str, **options) -> DataFrame:
+    """Build the whole warehouse from CSV exports of the shop system under ``path``.
+
+    Also stores two reports on the files: ``report_source`` (row count and column names) and
+    ``report_months`` (rows per year and month of the invoice time).  A missing path is an error
+    before anything is written.  Options are those of :func:`build_warehouse`.
+    """
+    source = read_lines_csv(spark, path, fill_missing=False)
+    checks = build_warehouse(spark, conform_raw(source), root, **options)
+    # The raw layer holds the parsed file, so the reports need not parse it again.
+    loaded = read_table(spark, root, "ods_retail").select(*source.columns)
+    write_table(source_profile(loaded), root, "report_source")
+    write_table(monthly_row_counts(loaded), root, "report_months")
+    return checks
+
+
 def table_counts_of(checks: DataFrame) -> DataFrame:
     """Just the table names and row counts of a build's checks."""
     return checks.select("table_name", "row_count")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstack.schema import BASE_COLUMNS, RAW_SCHEMA
+from tillstack.sources.csv_records import csv_records, first_fields
 
 
 def table_path(root: str, name: str) -> str:
@@ -71,13 +72,19 @@ EXPORT_HEADER_NAMES = {
 def read_lines_csv(spark: SparkSession, path: str, fill_missing: bool = True) -> DataFrame:
     """Read raw invoice lines from CSV files with a header, binding columns by name.
 
-    Every field is read as text (quotes doubled inside quoted fields), then cast by name,
-    so codes keep leading zeros and the invoice time stays text until it is parsed.
-    A customer id written ``17850.0`` becomes 17850.  See :func:`conform_raw` for
-    ``fill_missing``.
+    Records may span several text lines: line breaks inside a quoted field are part of it.  Every
+    field is read as text exactly as written (quotes doubled inside quoted fields, an empty field
+    is NULL), then cast by name, so codes keep leading zeros and the invoice time stays text until
+    it is parsed.  A customer id written ``17850.0`` becomes 17850.  All files must have the same
+    header.  A missing path is an error.  See :func:`conform_raw` for ``fill_missing``.
     """
-    df = spark.read.csv(path, header=True, escape='"', inferSchema=False, mode="PERMISSIVE")
-    df = df.toDF(*[EXPORT_HEADER_NAMES.get(c.lstrip("\ufeff"), c.lstrip("\ufeff")) for c in df.columns])
+    header = spark.read.csv(path, header=True, escape='"', inferSchema=False).columns
+    names = [EXPORT_HEADER_NAMES.get(c.lstrip("\ufeff"), c.lstrip("\ufeff")) for c in header]
+    # Within a record, the parser must leave line breaks as they are.
+    options = {"escape": '"', "maxCharsPerColumn": "-1", "multiLine": "true"}
+    fields = F.from_csv(first_fields(F.col("record"), len(names)), ", ".join(f"`{name}` string" for name in names), options)
+    df = csv_records(spark, path).select(fields.alias("f"))
+    df = df.select(*[F.nullif(F.col("f")[name], F.lit("")).alias(name) for name in names])
     if "customer_id" in df.columns:
         df = df.withColumn("customer_id", whole_number(F.col("customer_id")))
     return conform_raw(df, fill_missing)
