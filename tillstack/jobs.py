@@ -9,9 +9,11 @@ write them to a fresh folder under the session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstack.operators import cleaning, metrics, quality, segmentation, summaries
-from tillstack.plans import warehouse
+from tillstack.operators import baskets, cleaning, metrics, quality, segment_model, segmentation, summaries
+from tillstack.operators.ranking import with_positions
+from tillstack.plans import refresh, warehouse
 from tillstack.plans.workspace import fresh_folder
 from tillstack.sources import feed, sinks
 from tillstack.sources.tables import conform_raw, read_invoice_lines, read_table
@@ -197,6 +199,24 @@ def returns_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.returns_by_product(cleaning.return_lines(flagged), cleaning.clean_sales(flagged))
 
 
+def match_returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each return line with the customer's latest earlier purchase of the product."""
+    flagged = _flagged(spark, data_dir)
+    return baskets.match_returns_to_sales(cleaning.return_lines(flagged), _detail(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products on at least 1% of all invoices, with support, confidence and lift."""
+    return baskets.products_bought_together(_detail(spark, data_dir))
+
+
+def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of each tenth of the customers, from the highest spenders down."""
+    customers = summaries.customer_summary_by_customer(_detail(spark, data_dir))
+    amount = F.coalesce("total_amount", F.lit(0)).desc()
+    return metrics.spend_concentration(with_positions(customers.select("customer_id", "total_amount"), amount, F.col("customer_id")))
+
+
 def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer cohorts by first purchase month."""
     return metrics.cohort_summary(_detail(spark, data_dir))
@@ -230,6 +250,11 @@ def raw_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.raw_row_reconciliation(raw_lines(spark, data_dir))
 
 
+def sales_line_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales lines with each defect that drops them or leaves a gap in the totals."""
+    return quality.sales_line_defects(_flagged(spark, data_dir))
+
+
 def detail_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality figures of the sales fact table."""
     return quality.detail_quality(_detail(spark, data_dir))
@@ -298,6 +323,13 @@ def rfm_segments_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store_segments(spark, segments, "rfm-stored")
 
 
+def segment_with_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current users in the segments of a model learned from the stored customer summary."""
+    root = fresh_folder(spark, "segment-model")
+    sinks.write_table(segment_model.learn_segment_model(_stored_users(spark, data_dir)), root, "segment_model")
+    return segment_model.apply_segment_model(_users(spark, data_dir), read_table(spark, root, "segment_model"))
+
+
 def segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per learned segment figures and revenue share."""
     return segmentation.segment_report(rfm_segments(spark, data_dir))
@@ -368,6 +400,13 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table_counts_of(checks)
 
 
+def rebuild_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detail layer of a stored warehouse rebuilt from its raw layer; one row per table."""
+    root = fresh_folder(spark, "rebuilt")
+    warehouse.build_warehouse(spark, read_invoice_lines(spark, data_dir), root)
+    return warehouse.table_counts_of(warehouse.rebuild_layer(spark, root, "detail"))
+
+
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of every warehouse table after a full build."""
     return build_warehouse(spark, data_dir)
@@ -431,3 +470,12 @@ def daily_scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     checks = warehouse.build_warehouse(spark, raw, f"{root}/warehouse")
     return warehouse.table_counts_of(checks)
+
+
+def refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered lines added to a stored warehouse; each changed day before and after."""
+    root = fresh_folder(spark, "refreshed")
+    warehouse.build_warehouse(spark, read_invoice_lines(spark, data_dir), root, by_day=True)
+    accepted, _ = feed.ingest_feed_lines(_feed_lines(spark, data_dir))
+    sinks.write_table(accepted, root, "feed_accepted")
+    return refresh.refresh_changed_days(spark, read_table(spark, root, "feed_accepted"), root)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstack.functions.calendar import month_index
-from tillstack.functions.money import line_amount, mean_to_cent, money_sum, per_unit_to_cent, percent
+from tillstack.functions.money import line_amount, mean_to_cent, money_sum, per_unit_to_cent, percent, share_percent
 
 
 def monthly_trend(daily: DataFrame) -> DataFrame:
@@ -177,3 +177,20 @@ def returns_by_product(returns: DataFrame, detail: DataFrame) -> DataFrame:
         sold_units.alias("sold_quantity"),
         percent(F.coalesce(F.col("returned_quantity"), F.lit(0)), sold_units).alias("return_quantity_pct"),
     )
+
+
+def spend_concentration(ranked: DataFrame) -> DataFrame:
+    """Revenue of each tenth of the customers, from the highest spenders down, with its shares.
+
+    ``ranked`` is :func:`tillstack.operators.ranking.with_positions` of the customers by falling
+    ``total_amount``: their amount, position from 1 and number.  At most ten rows remain after the
+    aggregation, so the running total over them needs no partitioning.
+    """
+    tenth = F.call_function("div", F.col("position") * 10 + F.col("row_count") - 1, F.col("row_count")).cast("int")
+    parts = ranked.groupBy(tenth.alias("tenth")).agg(
+        F.count(F.lit(1)).alias("customer_count"), money_sum(F.coalesce("total_amount", F.lit(0))).alias("total_amount"))
+    everyone = F.sum("total_amount").over(Window.partitionBy())
+    upto = F.sum("total_amount").over(Window.orderBy("tenth").rowsBetween(Window.unboundedPreceding, 0))
+    return parts.select(
+        "tenth", "customer_count", "total_amount", share_percent(F.col("total_amount"), everyone).alias("amount_share_pct"),
+        share_percent(upto, everyone).alias("cumulative_share_pct"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillstack.functions.calendar import parse_invoice_time
 from tillstack.functions.money import percent
 from tillstack.operators.cleaning import dedup_lines, flag_returns
-from tillstack.schema import DEDUP_KEYS
+from tillstack.schema import DEDUP_KEYS, LINE_AMOUNT
 
 
 def source_profile(raw: DataFrame) -> DataFrame:
@@ -38,6 +38,29 @@ def monthly_row_counts(raw: DataFrame) -> DataFrame:
     return raw.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def sales_line_defects(flagged: DataFrame) -> DataFrame:
+    """Deduplicated sales lines with each defect, one row per defect, also where none has it.
+
+    bad_quantity and bad_price drop a line from the sales fact.  The others are counted over the
+    lines that stay: they leave a gap in some total, or in all of them where the amount does not fit
+    its column.  A line with several defects counts under each.
+    """
+    good = {name: F.coalesce(F.col(name) > 0, F.lit(False)) for name in ("quantity", "unit_price")}
+    exact = F.round(F.col("quantity").cast("decimal(10,0)") * F.col("unit_price"), 2)
+    gaps = {
+        "no_invoice_no": F.col("invoice_no").isNull(),
+        "no_stock_code": F.col("stock_code").isNull(),
+        "no_customer": F.col("customer_id").isNull(),
+        "no_country": F.col("country").isNull(),
+        "bad_time": parse_invoice_time(F.col("invoice_date")).isNull(),
+        "amount_too_large": exact >= 10 ** (LINE_AMOUNT.precision - LINE_AMOUNT.scale),
+    }
+    sold = good["quantity"] & good["unit_price"]
+    counts = {"bad_quantity": ~good["quantity"], "bad_price": ~good["unit_price"], **{name: sold & gap for name, gap in gaps.items()}}
+    totals = flagged.where("is_return = 0").agg(*[F.count_if(defect).alias(name) for name, defect in counts.items()])
+    return totals.select(F.inline(F.array(*[F.struct(F.lit(name).alias("defect"), F.col(name).alias("line_count")) for name in counts])))
+
+
 def dedup_stats(raw: DataFrame, keys: Sequence[str] = DEDUP_KEYS) -> DataFrame:
     """One row: rows before and after deduplication and the number removed.
 

@@ -11,10 +11,10 @@ stops the build before the next layer.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +28,9 @@ from tillstack.operators.summaries import (
     daily_summary,
     product_summary,
 )
-from tillstack.schema import LAYERS
+from tillstack.schema import DETAIL_COLUMNS, LAYERS
 from tillstack.sources.sinks import export_csv, register_view, write_table
-from tillstack.sources.tables import conform_raw, read_lines_csv, read_table
+from tillstack.sources.tables import conform_raw, read_lines_csv, read_table, table_path
 
 LAYER_NAMES = tuple(name for name, _ in LAYERS)
 LAYER_TABLES = dict(LAYERS)
@@ -47,6 +47,10 @@ EXPORTS = {
 }
 
 
+# Delivered files whose lines were added to the raw layer after it was loaded.
+ADDED_FILES = "ods_added_files"
+FILES_SCHEMA = "file_name string"
+
 # What Spark says of a manifest that is missing, or was left half-written by a stopped run.
 INCOMPLETE_SIGNS = ("PATH_NOT_FOUND", "is not a Parquet file", "UNABLE_TO_INFER_SCHEMA", "CANNOT_READ_FILE_FOOTER")
 
@@ -77,19 +81,43 @@ def load_raw_layer(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     return register_view(spark.read.parquet(stored), "ods_retail")
 
 
-def clean_detail_layer(spark: SparkSession, ods: DataFrame, root: str) -> DataFrame:
+def laid_out_by_day(sales: DataFrame) -> DataFrame:
+    """Sales with each day's rows in few tasks, large days in several, ready to be stored by day."""
+    return sales.hint("rebalance", F.col("order_date"))
+
+
+def read_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The stored sales fact table; stored by day or not, its columns are the same."""
+    stored = read_table(spark, root, "dwd_retail_detail")
+    return stored.withColumn("order_date", F.col("order_date").cast("date")).select(*DETAIL_COLUMNS)
+
+
+def is_stored_by_day(spark: SparkSession, root: str) -> bool:
+    """Whether the sales fact table has a folder for each day."""
+    first = read_table(spark, root, "dwd_retail_detail").select("_metadata.file_path").first()
+    return first is not None and "/order_date=" in first["file_path"]
+
+
+def clean_detail_layer(spark: SparkSession, ods: DataFrame, root: str, by_day: bool = False) -> DataFrame:
     """Store the sales fact and returns tables of the raw layer; returns the stored sales.
 
+    With ``by_day`` the sales are stored in a folder for each day, which costs one more shuffle
+    and lets :func:`tillstack.plans.refresh.refresh_changed_days` replace single days.
+
     Both follow one deduplication rule.  The return flag depends only on the invoice number,
     which is part of the deduplication key, so Spark applies each table's flag filter below
     the deduplication: the two writes deduplicate disjoint sets of lines and together do the
     work of one, with nothing cached.
     """
     sales, returns, _ = split_detail(ods)
-    write_table(sales, root, "dwd_retail_detail")
+    if by_day:
+        path = table_path(root, "dwd_retail_detail")
+        laid_out_by_day(sales).write.mode("overwrite").partitionBy("order_date").parquet(path)
+    else:
+        write_table(sales, root, "dwd_retail_detail")
     write_table(returns, root, "dwd_return_detail")
     register_view(read_table(spark, root, "dwd_return_detail"), "dwd_return_detail")
-    return register_view(read_table(spark, root, "dwd_retail_detail"), "dwd_retail_detail")
+    return register_view(read_sales(spark, root), "dwd_retail_detail")
 
 
 def build_summary_layer(spark: SparkSession, detail: DataFrame, root: str) -> dict[str, DataFrame]:
@@ -160,14 +188,17 @@ def export_path(root: str, name: str) -> str:
 
 def _build_raw(spark: SparkSession, raw: DataFrame, root: str, options: dict) -> None:
     load_raw_layer(spark, raw, root)
+    if added_files(spark, root) is not None:
+        # The new raw table has none of the lines that were added to the last one.
+        write_table(spark.createDataFrame([], FILES_SCHEMA), root, ADDED_FILES)
 
 
 def _build_detail(spark: SparkSession, raw: DataFrame, root: str, options: dict) -> None:
-    clean_detail_layer(spark, read_table(spark, root, "ods_retail"), root)
+    clean_detail_layer(spark, read_table(spark, root, "ods_retail"), root, options.get("by_day", False))
 
 
 def _build_summary(spark: SparkSession, raw: DataFrame, root: str, options: dict) -> None:
-    build_summary_layer(spark, read_table(spark, root, "dwd_retail_detail"), root)
+    build_summary_layer(spark, read_sales(spark, root), root)
 
 
 def _build_metrics(spark: SparkSession, raw: DataFrame, root: str, options: dict) -> None:
@@ -177,7 +208,7 @@ def _build_metrics(spark: SparkSession, raw: DataFrame, root: str, options: dict
         read_table(spark, root, "dws_daily"),
         read_table(spark, root, "dws_product"),
         root,
-        **options,
+        **{name: value for name, value in options.items() if name != "by_day"},
     )
 
 
@@ -219,9 +250,28 @@ def read_manifest(spark: SparkSession, root: str, layer: str) -> DataFrame | Non
     return manifest if names == set(LAYER_TABLES[layer]) else None
 
 
-def _finish_layer(
-    spark: SparkSession, root: str, layer: str, bounds: Mapping[str, int] | None
+def added_files(spark: SparkSession, root: str) -> DataFrame | None:
+    """Names of the delivered files whose lines were added to the stored raw layer, if any ever were."""
+    try:
+        return spark.read.schema(FILES_SCHEMA).parquet(table_path(root, ADDED_FILES))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def withdraw(spark: SparkSession, root: str, layers: Sequence[str]) -> None:
+    """Let layers no longer count as complete."""
+    for layer in layers:
+        if read_manifest(spark, root, layer) is not None:
+            none = spark.range(0).selectExpr("'' AS table_name").limit(0)
+            none.write.mode("overwrite").parquet(_manifest_path(root, layer))
+
+
+def finish_layer(
+    spark: SparkSession, root: str, layer: str, bounds: Mapping[str, int] | None = None
 ) -> DataFrame:
+    """Check a stored layer's row counts and record it as complete; returns the checks."""
     checks = check_row_counts(stored_counts(spark, root, layer), bounds)
     # One row per table of the layer (at most four): fetched once to decide and to record.
     rows = checks.collect()
@@ -247,20 +297,18 @@ def build_warehouse(
     Returns the row-count checks of the built layers (table_name, row_count, min_rows,
     passed).  A failed check raises :class:`LayerCheckFailed`, carrying the checks, and
     leaves later layers unbuilt.  ``stop_after`` ends the build after the named layer.
-    Options: ``k`` and ``seed`` of the segmentation, ``top_n`` and ``export``.
+    Options: ``k`` and ``seed`` of the segmentation, ``top_n`` and ``export``, and ``by_day`` of
+    :func:`clean_detail_layer`.
     """
     begin = LAYER_NAMES.index(start)
     end = LAYER_NAMES.index(stop_after) if stop_after else len(LAYER_NAMES) - 1
     # Layers from here on no longer count as complete, also when this run stops early.
-    for layer in LAYER_NAMES[begin:]:
-        if read_manifest(spark, root, layer) is not None:
-            none = spark.range(0).selectExpr("'' AS table_name").limit(0)
-            none.write.mode("overwrite").parquet(_manifest_path(root, layer))
+    withdraw(spark, root, LAYER_NAMES[begin:])
     done = []
     for layer in LAYER_NAMES[begin : end + 1]:
         BUILDERS[layer](spark, raw, root, options)
         try:
-            done.append(_finish_layer(spark, root, layer, bounds))
+            done.append(finish_layer(spark, root, layer, bounds))
         except LayerCheckFailed as failure:
             raise LayerCheckFailed(layer, _union(done + [failure.checks])) from None
     return _union(done)
