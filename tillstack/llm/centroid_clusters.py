@@ -109,7 +109,8 @@ def first_centroids(vectors: DataFrame, count: int = CENTROIDS, components: int
     order = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)
     kept = vectors.select(F.col("vec_id").cast("bigint"), "embedding").mapInArrow(
         _batches(components, keep), "vec_id bigint, whole array<bigint>")
-    rows = kept.orderBy(order.asc_nulls_last(), "whole").limit(count).collect()
+    # As a job of its own behind the limit, no task sends its first rows to the driver.
+    rows = kept.orderBy(order.asc_nulls_last(), "whole").limit(count).coalesce(1).collect()
     return np.array([r["whole"] for r in rows], np.int64).reshape(-1, components)
 
 

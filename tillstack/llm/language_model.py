@@ -160,19 +160,25 @@ def train(docs: DataFrame) -> Model:
             yield flush()
 
     def merge(group: pa.Table) -> pa.Table:
+        # Several tasks merge at once on a machine, so each array goes as soon as it is used up.
         shard = group.column("shard")[0].as_py()
         parts = [unpack(b.as_py()) for b in group.column("block")]
-        hashes, before, words, counts = summed(*(np.concatenate(side) for side in zip(*parts)))
-        del parts
+        before, words, counts = (np.concatenate([part[k] for part in parts]) for k in range(3))
+        del parts, group
+        hashes, before, words, counts = summed(before, words, counts)
         once = counts == 1
         save(folder, f"once-{shard}", hashes[once])
         save(folder, f"often-{shard}", hashes[~once])
         save(folder, f"counts-{shard}", counts[~once].astype(np.uint64))
-        known, where = np.unique(np.concatenate((before, words)), return_inverse=True)
-        as_before, as_word = where[: len(before)], where[len(before) :]
+        del hashes
+        known = np.union1d(np.unique(before), np.unique(words))
         some = lambda at, values: np.bincount(at, values, len(known)).astype(np.int64)
-        stats = [some(as_before, once), some(as_before, counts == 2), some(as_before, counts > 2),
-                 some(as_before, counts), some(as_word, None), some(as_word, counts)]
+        at = np.searchsorted(known, before)
+        del before
+        stats = [some(at, once), some(at, counts == 2), some(at, counts > 2), some(at, counts)]
+        at = np.searchsorted(known, words)
+        del words
+        stats += [some(at, None), some(at, counts)]
         # The shard's counts of counts ride on its first row.
         times = [np.where(np.arange(len(known)) == 0, (counts == k).sum(), 0) for k in (1, 2, 3, 4)]
         return pa.table([pa.array(c, pa.int64()) for c in [known.view(np.int64), *stats, *times]], ["word", *STATS, "n1", "n2", "n3", "n4"])

@@ -108,9 +108,13 @@ def laid_out(texts: Sequence[str], rng: random.Random) -> tuple[list[Block], lis
 
 
 def learn_labeller(pages: DataFrame) -> BlockLabeller:
-    """A labeller fitted to a sample of ``pages``: those that come first by a hash of their text."""
-    seen = pages.where((F.length("html") > 0) & (F.length("html") <= SAMPLE_CHARACTERS)).select("html")
-    sample = seen.orderBy(F.xxhash64("html"), "html").limit(SAMPLE_PAGES).collect()
+    """A labeller fitted to a sample of ``pages``: those that come first by a hash."""
+    order = F.xxhash64("page_id", "html")
+    seen = pages.where((F.length("html") > 0) & (F.length("html") <= SAMPLE_CHARACTERS)).select(order.alias("order"), "html")
+    # Hashes are spread evenly over 64 bits, so the first of all lie below this; few pages are sorted.
+    share = min(1.0, 3 * SAMPLE_PAGES / max(1, seen.count()))
+    first = seen.where(F.col("order") <= int((share - 0.5) * (2**64 - 2048)))
+    sample = first.orderBy("order", "html").limit(SAMPLE_PAGES).coalesce(1).collect()
     pages_blocks = [blocks for row in sample if (blocks := page_blocks(row["html"]))]
     examples = [(blocks, marks) for blocks in pages_blocks if (marks := marked_blocks(blocks)) is not None]
     rng = random.Random(1)
