@@ -15,6 +15,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from urllib.parse import urlparse
 
 import numpy as np
@@ -208,6 +209,12 @@ def train(docs: DataFrame) -> Model:
     return Model(folder, shards, total[0], total[1], total[2], discounts(list(pair_times)), word_discounts, spare)
 
 
+@lru_cache(maxsize=4096)
+def opened(path: str) -> np.ndarray:
+    """A model file mapped into memory.  It stays mapped, so pages read once are found again at no cost."""
+    return np.load(path, mmap_mode="r")
+
+
 def look_up(model: Model, names: tuple[str, str | None], hashes: np.ndarray, width: int = 1) -> np.ndarray:
     """Values of sorted distinct ``hashes`` in the model's arrays; 0 where absent, 1 for mere presence."""
     found = np.zeros((len(hashes), width), np.int64)
@@ -216,11 +223,11 @@ def look_up(model: Model, names: tuple[str, str | None], hashes: np.ndarray, wid
         part = hashes[cuts[k] : cuts[k + 1]]
         if not len(part) or not os.path.exists(f"{model.folder}/{names[0]}-{k}.npy"):
             continue
-        known = np.load(f"{model.folder}/{names[0]}-{k}.npy", mmap_mode="r")
+        known = opened(f"{model.folder}/{names[0]}-{k}.npy")
         if len(known):
             at = np.minimum(np.searchsorted(known, part), len(known) - 1)
             hit = np.flatnonzero(known[at] == part)
-            values = np.load(f"{model.folder}/{names[1]}-{k}.npy", mmap_mode="r")[at[hit]] if names[1] else np.ones(len(hit), np.int64)
+            values = opened(f"{model.folder}/{names[1]}-{k}.npy")[at[hit]] if names[1] else np.ones(len(hit), np.int64)
             found[cuts[k] + hit] = values.reshape(len(hit), width)
     return found
 
