@@ -32,7 +32,7 @@ from tillstack.sources.tables import read_table
 BEGIN, END = np.uint64(1), np.uint64(2)
 # Words a counting task gathers before it sums them up, and text bytes for each shard.
 FLUSH_WORDS = 1_500_000
-SHARD_BYTES = 24 << 20
+SHARD_BYTES = 10 << 20
 PIECE_BYTES = 4 << 20
 STATS = ["ones", "twos", "more", "total", "before", "count"]
 
