@@ -6,12 +6,10 @@ z-scored with the sample standard deviation (0 where it is 0 or undefined), clus
 K-means (k = 4, seed 42, at most 100 iterations, Euclidean distance, tolerance 1e-4), and
 the clusters are named by falling mean spend: high_value, potential, regular, churned.
 
-After MLlib converges, a few exact Lloyd steps move each centre onto the mean of its users
-until no centre moves, so every user is nearest to the centroid of its own cluster.  Each
-step is one aggregation over the users that returns at most k rows.  The final assignment
-is a projection with the centres as literals, so it is cheap to recompute and does not
-depend on any cache.  The fitting input is laid out by user id (fixed hash partitioning,
-sorted within parts), so refitting the same users gives the same clusters.
+Users go to the nearest of MLlib's centres, in a projection with the centres as constants, so the
+assignment is cheap to repeat and does not depend on any cache.  The fitting input is laid out by
+user id (hash partitioning, sorted within parts), so fitting the same users again gives the same
+clusters.
 """
 
 from __future__ import annotations
