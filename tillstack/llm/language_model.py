@@ -32,8 +32,8 @@ from tillstack.sources.tables import read_table
 BEGIN, END = np.uint64(1), np.uint64(2)
 # Words a counting task gathers before it sums them up, and text bytes for each shard.
 FLUSH_WORDS = 1_500_000
-SHARD_BYTES = 10 << 20
-PIECE_BYTES = 4 << 20
+SHARD_BYTES = 16 << 20
+PIECE_BYTES = 2 << 20
 STATS = ["ones", "twos", "more", "total", "before", "count"]
 
 
@@ -186,9 +186,9 @@ def train(docs: DataFrame) -> Model:
 
     fields = ", ".join(f"{c} bigint" for c in ["word", *STATS, "n1", "n2", "n3", "n4"])
     blocks = docs.select("text").mapInArrow(count, "shard int, block binary")
-    partial = stored(blocks.groupBy("shard").applyInArrow(merge, fields), "word-counts")
+    partial = stored(blocks.groupBy("shard").applyInArrow(merge, fields), "word-counts", "zstd")
     pair_times = partial.agg(*[F.coalesce(F.sum(f"n{k}"), F.lit(0)) for k in (1, 2, 3, 4)]).first()
-    vocabulary = stored(partial.groupBy("word").agg(*[F.sum(c).alias(c) for c in STATS]), "vocabulary")
+    vocabulary = stored(partial.groupBy("word").agg(*[F.sum(c).alias(c) for c in STATS]), "vocabulary", "zstd")
     total = vocabulary.agg(
         F.count_if(F.col("count") > 0), F.coalesce(F.sum("count"), F.lit(0)), F.coalesce(F.sum("before"), F.lit(0)),
         *[F.count_if(F.col("before") == k) for k in (1, 2, 3, 4)], F.count_if(F.col("before") > 2)).first()

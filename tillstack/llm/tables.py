@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from tillstack.plans.workspace import fresh_folder
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once under the cluster's shared folder and read it back.
 
     Later passes read the table, so nothing is computed twice and a lost executor costs
     only the tasks it was running.
     """
     path = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
