@@ -30,7 +30,7 @@ def test_records_survive_splits(spark, tmp_path, split_bytes):
     for name, some in (("one", rows[:200]), ("two", rows[200:]), ("none", [])):
         text = io.StringIO()
         csv.writer(text, lineterminator="\n").writerows([HEADER.split(","), *some])
-        (tmp_path / f"{name}.csv").write_text("﻿" * (name == "two") + text.getvalue(), encoding="utf-8", newline="")
+        (tmp_path / f"{name}.csv").write_text("\ufeff" * (name == "two") + text.getvalue(), encoding="utf-8", newline="")
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     if split_bytes:
         spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
