@@ -115,6 +115,33 @@ def test_near_copies_share_a_group(docs, rows, crowded, monkeypatch):
     assert len({g for g in group.values()}) > 35
 
 
+@pytest.mark.parametrize("small", [2, 64])
+def test_a_crowd_of_edited_copies_is_grouped_like_all_pairs(spark, small, monkeypatch):
+    """Copies of one invented text with few to many edits, cut ends and repeated parts, all in one bucket."""
+    monkeypatch.setattr(near_dedup, "band_buckets", lambda texts: [np.zeros(1, np.int64)] * len(texts))
+    monkeypatch.setattr(near_dedup, "SMALL_BUCKET", small)
+    rng = random.Random(11)
+    base, texts = sentence(rng, 120).split(), []
+    for k in range(60):
+        words = list(texts[rng.randrange(k)].split() if k % 4 == 3 else base)
+        for _ in range(rng.randrange(6)):
+            words[rng.randrange(len(words))] = f"edit{rng.randrange(40)}"
+        words = words[: len(words) - rng.choice([0, 0, 0, 9, 30])]
+        texts.append(" ".join(words + words[:20] * (k % 9 == 0)))
+    _, data, ends = next(near_dedup.tokens.text_pieces(pa.array(texts), 1 << 30))
+    text, runs, counts = near_dedup.weighted_runs(data, ends)
+    each = [(runs[text == i], counts[text == i]) for i in range(len(texts))]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if near_dedup.similarity(each[i], each[j]) >= 0.8:
+                group = [group[j] if g == group[i] else g for g in group]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["group"] for r in near_dedup.group_documents(rows).collect()}
+    assert 3 < len(set(group)) < 50
+    assert got == {i: group.index(g) for i, g in enumerate(group)}
+
+
 def test_a_much_repeated_line_does_not_hide_a_near_copy():
     rng = random.Random(7)
     text, line = sentence(rng, 204), sentence(rng, 10)

@@ -6,10 +6,13 @@ first arrival at each register signs the text.  Later arrivals cannot win once e
 has an earlier one, so each text stops early.  Two texts agree in a register with a probability
 equal to their probability Jaccard similarity.
 
-Texts that agree in a whole band of registers are candidates.  Each round compares a few leaders
-of every bucket with the members outside their groups, using the full texts, and then retires
-them.  A bucket is done when one group is left in it, so copies are never compared all with all,
-and no candidate pair stays unexamined unless its texts are in one group already.
+Texts that agree in a whole band of registers share a bucket.  All texts of a bucket are compared
+with its leader, the text that has most company in all buckets.  Two texts of which one is unlike
+the leader can only be similar if they share a run that the leader lacks, save for some that are
+shorter than the leader.  So the texts of an open bucket move to buckets of such runs, a prefix of
+each text's being enough, and the shorter ones to one of their own.  This goes on until no bucket
+holds two groups: copies are never compared all with all, and no pair that shares a band stays
+unexamined unless its texts are in one group already or cannot be similar.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstack.llm import tokens
@@ -29,9 +32,8 @@ RUN_WORDS = 5
 SIMILARITY = 0.8
 # At similarity 0.8 a pair shares no band once in 150,000 times.
 BANDS, BAND_REGISTERS = 30, 5
-# Each round takes so many times the leaders of the last: the first finds most copies, and the
-# number of rounds stays the logarithm of a bucket's size.
-MORE_LEADERS = 4
+# Buckets of up to so many texts are compared pair by pair after the first round, which links most copies.
+SMALL_BUCKET = 64
 PIECE_BYTES = 1 << 20
 
 
@@ -124,8 +126,31 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(max(weighted, both.mean()))
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose texts are similar; ``texts`` has (key, text)."""
+def runs_beyond(text: tuple[np.ndarray, np.ndarray], leader: np.ndarray) -> tuple[int, float, np.ndarray]:
+    """(number of runs shared with ``leader``, their part of the text's weight, other runs).
+
+    Of the other runs only the first by hash are returned, just over a fifth of the text.  Two
+    similar texts that share any run beyond the leader share one of these, because they have at
+    least four fifths of either text in common.
+    """
+    runs, counts = text
+    inside = np.isin(runs, leader, assume_unique=True)
+    other, weights = runs[~inside], counts[~inside] / max(counts.sum(), 1)
+    spare = 1 - SIMILARITY + 1e-9
+    by_weight = np.searchsorted(np.cumsum(weights), spare, "right") + 1
+    return int(inside.sum()), float(1 - weights.sum()), other[: max(int(spare * len(runs)) + 1, by_weight)]
+
+
+COMPARED = (
+    "a binary, b binary, more boolean, alike boolean, runs int, shared int, inside double, repeats boolean, "
+    "beyond array<bigint>")
+
+
+def compared_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs`` (a, b, more) with whether their texts are ``alike``; ``texts`` has (key, text).
+
+    Where ``more`` is true, the other columns tell how text ``b`` differs from its leader ``a``.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,16 +162,52 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                     cuts = np.searchsorted(text, np.arange(len(ends) + 1))
                     side += [(runs[i:j], counts[i:j]) for i, j in zip(cuts, cuts[1:])]
                 sides.append(side)
-            alike = pa.array([similarity(a, b) >= SIMILARITY for a, b in zip(*sides)], pa.bool_())
-            yield batch.select(["a", "b"]).filter(alike)
+            rows = []
+            for a, b, more in zip(*sides, batch.column("more").to_pylist()):
+                shared, inside, beyond = runs_beyond(b, a[0]) if more else (0, 0.0, b[0][:0])
+                rows.append((similarity(a, b) >= SIMILARITY, len(b[0]), shared, inside, bool((b[1] > 1).any()), beyond.view(np.int64)))
+            types = [pa.bool_(), pa.int32(), pa.int32(), pa.float64(), pa.bool_(), pa.list_(pa.int64())]
+            columns = [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(types)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(name) for name in ("a", "b", "more")] + columns,
+                ["a", "b", "more", "alike", "runs", "shared", "inside", "repeats", "beyond"])
 
     with_a = pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
     with_both = with_a.join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
-    return with_both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a binary, b binary")
+    return with_both.select("a", "b", "more", "text_a", "text_b").mapInArrow(compare, COMPARED)
+
+
+def split_circles(compared: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What is left to examine among texts compared with the same leader.
+
+    Returns new buckets (bucket, key) and single pairs (a, b).  With similarity 0.8, two texts of
+    m and n distinct runs share at least 4/9 (m + n).  If neither has that many in common with the
+    leader and each other at once, they share a run beyond it and meet in that run's bucket.  Else
+    the ``reach`` of each, 9/4 of what it shares with the leader less its own runs, covers the
+    other's size; such texts go to one more bucket.  Weights of repeated runs escape this rule, so
+    texts that repeat runs and lie within the leader by weight are paired with the others there.
+    """
+    circle = compared.where("more").join(roots.select(F.col("key").alias("b"), "root"), "b").join(
+        roots.select(F.col("key").alias("a"), F.col("root").alias("leader_root")), "a")
+    circle = circle.withColumn("reach", 9 * F.col("shared") / 4 - F.col("runs")).withColumn("outside", F.expr("root <> leader_root"))
+    still = circle.groupBy("a").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.min("runs").alias("shortest")).where("low < high")
+    circle = stored(circle.join(still.select("a", "shortest"), "a"), "open-circles")
+    by_run = circle.select("a", "b", F.explode("beyond").alias("run")).select(
+        F.xxhash64("a", "run").alias("bucket"), F.col("b").alias("key"))
+    far = circle.where("outside AND reach >= shortest").groupBy("a").agg(
+        F.max("reach").alias("longest"), F.min("runs").alias("least"))
+    shorter = circle.join(far, "a").where("(outside AND reach >= shortest) OR (runs <= longest AND reach >= least)").select(
+        F.xxhash64("a").alias("bucket"), F.col("b").alias("key"))
+    within = circle.where(F.col("inside") >= SIMILARITY - 1e-9).select("a", "b", "root", "repeats")
+    other = within.select("a", F.col("b").alias("other"), F.col("root").alias("other_root"))
+    pairs = within.where("repeats").join(other, "a").where("root <> other_root").select(
+        F.least("b", "other").alias("a"), F.greatest("b", "other").alias("b")).distinct()
+    return by_run.union(shorter), pairs
 
 
 def merge_links(roots: DataFrame, links: DataFrame) -> DataFrame:
-    """``roots`` (key, root) after joining all groups that ``links`` (a, b) connect.
+    """``roots`` (key, root, ...) after joining all groups that ``links`` (a, b) connect.
 
     Every group points to its smallest neighbour, links move to the new roots, and so on until
     none is left between groups; the number of passes is the logarithm of the longest chain.
@@ -157,7 +218,7 @@ def merge_links(roots: DataFrame, links: DataFrame) -> DataFrame:
         least = stored(least, "group-moves")
         moves = least.select(F.col("a").alias("root"), "to")
         roots = stored(
-            roots.join(moves, "root", "left").select("key", F.coalesce("to", "root").alias("root")), "group-roots")
+            roots.join(moves, "root", "left").withColumn("root", F.coalesce("to", "root")).drop("to"), "group-roots")
         for side in ("a", "b"):
             links = links.join(least.select(F.col("a").alias(side), "to"), side, "left").withColumn(
                 side, F.coalesce("to", side)).drop("to")
@@ -179,40 +240,42 @@ def near_groups(docs: DataFrame) -> DataFrame:
 
     signed = docs.select(key.alias("key"), "text").mapInArrow(sign, "key binary, buckets array<bigint>")
     members = stored(signed.select(F.explode("buckets").alias("bucket"), "key").distinct(), "bucket-members")
-    crowded = members.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    members = stored(members.join(crowded.select("bucket"), "bucket", "left_semi"), "crowded-buckets")
-    roots = stored(members.select("key", F.col("key").alias("root")).distinct(), "group-roots")
+    crowded = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = stored(members.join(crowded, "bucket"), "crowded-buckets")
+    # Leaders follow one order throughout, so each round's first leader comes after the last round's.
+    roots = stored(members.groupBy("key").agg(F.sum("size").alias("company")).withColumn("root", F.col("key")), "group-roots")
+    members = members.select("bucket", "key")
     texts = stored(
         docs.select(key.alias("key"), "text").join(roots.select("key"), "key", "left_semi").dropDuplicates(["key"]),
         "candidate-texts")
 
-    tried, most = None, 1
+    single, small = None, 0
     while True:
-        placed = members.join(roots, "key").select("bucket", "key", "root")
-        several = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        placed = stored(placed.join(several.select("bucket"), "bucket", "left_semi"), "open-buckets")
-        if placed.isEmpty():
-            return roots
-        # Leaders come from a bucket's smallest groups: few comparisons empty those.  The hash makes
-        # buckets with the same members choose the same leaders.
-        groups = placed.groupBy("bucket", "root").agg(
-            F.count("*").alias("size"), F.min(F.struct(F.xxhash64("key").alias("order"), "key")).alias("first"))
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy("size", "first"))
-        leaders = stored(
-            groups.withColumn("rank", rank).where(F.col("rank") <= most)
-            .select("bucket", F.col("first.key").alias("leader"), F.col("root").alias("leader_root")), "bucket-leaders")
-        pairs = placed.join(leaders, "bucket").where("root <> leader_root").select(
-            F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct()
-        members = placed.select("bucket", "key").join(leaders.select("bucket", F.col("leader").alias("key")), ["bucket", "key"], "left_anti")
-        most *= MORE_LEADERS
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "candidate-pairs")
-        tried = pairs if tried is None else tried.union(pairs)
-        ends = stored(similar_pairs(pairs, texts), "similar-pairs")
+        placed = members.join(roots, "key")
+        several = placed.groupBy("bucket").agg(
+            F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"),
+            F.max(F.struct("company", "key")).alias("first")).where("low < high")
+        placed = stored(
+            placed.select("bucket", "key", "root").join(several.select("bucket", "size", F.col("first.key").alias("leader")), "bucket"),
+            "open-buckets")
+        few = placed.where(F.col("size") <= small).select("bucket", "key", "root")
+        other = few.select("bucket", F.col("key").alias("other"), F.col("root").alias("other_root"))
+        pairs = few.join(other, "bucket").where("root < other_root").select(
+            F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b"), F.lit(False).alias("more"))
+        led = placed.where((F.col("size") > small) & (F.col("key") != F.col("leader")))
+        pairs = pairs.union(led.select(F.col("leader").alias("a"), F.col("key").alias("b"), (F.col("size") > 2).alias("more")))
+        if single is not None:
+            pairs = pairs.union(single.withColumn("more", F.lit(False)))
+        pairs = stored(pairs.groupBy("a", "b").agg(F.max("more").alias("more")), "candidate-pairs")
+        if pairs.isEmpty():
+            return roots.select("key", "root")
+        compared = stored(compared_pairs(pairs, texts), "compared-pairs")
+        ends = compared.where("alike").select("a", "b")
         for side in ("a", "b"):
             ends = ends.join(roots.select(F.col("key").alias(side), "root"), side).drop(side).withColumnRenamed("root", side)
         roots = merge_links(roots, stored(ends.select("a", "b").where("a <> b").distinct(), "group-links"))
+        members, single = split_circles(compared, roots)
+        small = SMALL_BUCKET
 
 
 def group_documents(docs: DataFrame) -> DataFrame:
