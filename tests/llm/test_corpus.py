@@ -142,6 +142,15 @@ def test_a_crowd_of_edited_copies_is_grouped_like_all_pairs(spark, small, monkey
     assert got == {i: group.index(g) for i, g in enumerate(group)}
 
 
+def test_dropping_near_copies_keeps_columns_of_any_name(spark):
+    text = sentence(random.Random(5), 60)
+    rows = [(1, text, "a", "b", 1), (2, text + " end", "c", "d", 2), (3, None, "e", "f", 3), (4, "other words", "g", "h", 4), (4, "other words", "g", "h", 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _key string, key string, rows int")
+    got = near_dedup.drop_near_copies(docs)
+    assert got.columns == docs.columns
+    assert sorted(map(tuple, got.collect())) == [rows[0], rows[2], rows[3]]
+
+
 def test_a_much_repeated_line_does_not_hide_a_near_copy():
     rng = random.Random(7)
     text, line = sentence(rng, 204), sentence(rng, 10)

@@ -311,15 +311,18 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     crowded = rows.where("group_size > 1").groupBy("doc_id", "key").agg(F.count("*").alias("rows"), F.max("kept").alias("kept"))
     crowded = stored(crowded.where("rows > 1 OR NOT kept"), "dropped-documents")
 
+    # Longer than every column's name, so it hides none.
+    own = "k" * (1 + max(map(len, docs.columns)))
+
     def same(given: DataFrame):
-        return F.col("_key").eqNullSafe(given["key"]) & docs["doc_id"].eqNullSafe(given["doc_id"])
+        return F.col(own).eqNullSafe(given["key"]) & docs["doc_id"].eqNullSafe(given["doc_id"])
 
-    keyed = docs.withColumn("_key", key)
+    keyed = docs.withColumn(own, key)
     single = keyed.join(crowded, same(crowded), "left_anti")
     repeated = crowded.where("kept")
     if not repeated.isEmpty():
-        single = single.union(keyed.join(repeated, same(repeated), "left_semi").dropDuplicates(["_key", "doc_id"]))
-    return single.drop("_key")
+        single = single.union(keyed.join(repeated, same(repeated), "left_semi").dropDuplicates([own, "doc_id"]))
+    return single.drop(own)
 
 
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
