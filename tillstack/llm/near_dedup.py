@@ -9,8 +9,8 @@ equal to their probability Jaccard similarity.
 Texts that agree in a whole band of registers share a bucket.  All texts of a bucket are compared
 with its leader, the text that has most company in all buckets.  Two texts of which one is unlike
 the leader can only be similar if they share a run that the leader lacks, save for some that are
-shorter than the leader.  So the texts of an open bucket move to buckets of such runs, a prefix of
-each text's being enough, and the shorter ones to one of their own.  This goes on until no bucket
+shorter than the leader.  So the texts of an open bucket move to buckets of such runs, each text's
+rarest being enough, and the shorter ones to one of their own.  This goes on until no bucket
 holds two groups: copies are never compared all with all, and no pair that shares a band stays
 unexamined unless its texts are in one group already or cannot be similar.
 """
@@ -34,6 +34,8 @@ SIMILARITY = 0.8
 BANDS, BAND_REGISTERS = 30, 5
 # Buckets of up to so many texts are compared pair by pair after the first round, which links most copies.
 SMALL_BUCKET = 64
+# Runs are counted in so many slots to tell common ones from rare ones.
+SLOT_BITS = 18
 PIECE_BYTES = 1 << 20
 
 
@@ -126,16 +128,46 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(max(weighted, both.mean()))
 
 
-def runs_beyond(text: tuple[np.ndarray, np.ndarray], leader: np.ndarray) -> tuple[int, float, np.ndarray]:
+def slots(runs: np.ndarray) -> np.ndarray:
+    """The slot in which each run is counted."""
+    return (runs >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def slot_levels(texts: DataFrame) -> np.ndarray:
+    """For every slot how common its runs are in ``texts``, from 0 to 255 by the logarithm of their number.
+
+    The table has the same small size for any number of texts.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << SLOT_BITS, np.int64)
+        for batch in batches:
+            for _, data, ends in tokens.text_pieces(batch.column("text"), PIECE_BYTES):
+                total += np.bincount(slots(weighted_runs(data, ends)[1]), minlength=len(total))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["slot", "runs"])
+
+    counted = texts.select("text").mapInArrow(count, "slot int, runs bigint").groupBy("slot").agg(F.sum("runs").alias("runs"))
+    table = counted.toArrow()
+    levels = np.zeros(1 << SLOT_BITS, np.uint8)
+    levels[table["slot"].to_numpy()] = np.minimum(8 * np.log2(1 + table["runs"].to_numpy()), 255)
+    return levels
+
+
+def runs_beyond(
+        text: tuple[np.ndarray, np.ndarray], leader: np.ndarray, levels: np.ndarray) -> tuple[int, float, np.ndarray]:
     """(number of runs shared with ``leader``, their part of the text's weight, other runs).
 
-    Of the other runs only the first by hash are returned, just over a fifth of the text.  Two
-    similar texts that share any run beyond the leader share one of these, because they have at
-    least four fifths of either text in common.
+    Of the other runs only the rarest by ``levels`` are returned, just over a fifth of the text.
+    Two similar texts that share any run beyond the leader share one of these, because they have at
+    least four fifths of either text in common.  This holds for any order that all texts follow;
+    with the rarest first, a passage common to many texts brings few of them together.
     """
     runs, counts = text
     inside = np.isin(runs, leader, assume_unique=True)
     other, weights = runs[~inside], counts[~inside] / max(counts.sum(), 1)
+    order = np.lexsort((other, levels[slots(other)]))
+    other, weights = other[order], weights[order]
     spare = 1 - SIMILARITY + 1e-9
     by_weight = np.searchsorted(np.cumsum(weights), spare, "right") + 1
     return int(inside.sum()), float(1 - weights.sum()), other[: max(int(spare * len(runs)) + 1, by_weight)]
@@ -146,7 +178,7 @@ COMPARED = (
     "beyond array<bigint>")
 
 
-def compared_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def compared_pairs(pairs: DataFrame, texts: DataFrame, levels: np.ndarray) -> DataFrame:
     """``pairs`` (a, b, more) with whether their texts are ``alike``; ``texts`` has (key, text).
 
     Where ``more`` is true, the other columns tell how text ``b`` differs from its leader ``a``.
@@ -164,7 +196,7 @@ def compared_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 sides.append(side)
             rows = []
             for a, b, more in zip(*sides, batch.column("more").to_pylist()):
-                shared, inside, beyond = runs_beyond(b, a[0]) if more else (0, 0.0, b[0][:0])
+                shared, inside, beyond = runs_beyond(b, a[0], levels) if more else (0, 0.0, b[0][:0])
                 rows.append((similarity(a, b) >= SIMILARITY, len(b[0]), shared, inside, bool((b[1] > 1).any()), beyond.view(np.int64)))
             types = [pa.bool_(), pa.int32(), pa.int32(), pa.float64(), pa.bool_(), pa.list_(pa.int64())]
             columns = [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(types)]
@@ -239,7 +271,8 @@ def near_groups(docs: DataFrame) -> DataFrame:
                 [batch.column("key"), pa.array(band_buckets(batch.column("text")), pa.list_(pa.int64()))], ["key", "buckets"])
 
     signed = docs.select(key.alias("key"), "text").mapInArrow(sign, "key binary, buckets array<bigint>")
-    members = stored(signed.select(F.explode("buckets").alias("bucket"), "key").distinct(), "bucket-members")
+    signed = stored(signed.dropDuplicates(["key"]), "signed-texts")
+    members = signed.select(F.explode(F.array_distinct("buckets")).alias("bucket"), "key")
     crowded = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(members.join(crowded, "bucket"), "crowded-buckets")
     # Leaders follow one order throughout, so each round's first leader comes after the last round's.
@@ -249,6 +282,7 @@ def near_groups(docs: DataFrame) -> DataFrame:
         docs.select(key.alias("key"), "text").join(roots.select("key"), "key", "left_semi").dropDuplicates(["key"]),
         "candidate-texts")
 
+    levels = slot_levels(texts)
     single, small = None, 0
     while True:
         placed = members.join(roots, "key")
@@ -269,7 +303,7 @@ def near_groups(docs: DataFrame) -> DataFrame:
         pairs = stored(pairs.groupBy("a", "b").agg(F.max("more").alias("more")), "candidate-pairs")
         if pairs.isEmpty():
             return roots.select("key", "root")
-        compared = stored(compared_pairs(pairs, texts), "compared-pairs")
+        compared = stored(compared_pairs(pairs, texts, levels), "compared-pairs")
         ends = compared.where("alike").select("a", "b")
         for side in ("a", "b"):
             ends = ends.join(roots.select(F.col("key").alias(side), "root"), side).drop(side).withColumnRenamed("root", side)
