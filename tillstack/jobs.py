@@ -8,12 +8,14 @@ write them to a fresh folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstack.operators import baskets, cleaning, metrics, quality, segment_model, segmentation, summaries
+from tillstack.operators import baskets, cleaning, metrics, prices, quality, repurchase_model, segment_model, segmentation, summaries
 from tillstack.operators.ranking import with_positions
-from tillstack.plans import refresh, warehouse
+from tillstack.plans import forget, refresh, warehouse
 from tillstack.plans.workspace import fresh_folder
 from tillstack.sources import feed, sinks
 from tillstack.sources.tables import conform_raw, read_invoice_lines, read_table
@@ -205,6 +207,40 @@ def match_returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.match_returns_to_sales(cleaning.return_lines(flagged), _detail(spark, data_dir))
 
 
+def net_sales_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale with its returned units and its amount net of them."""
+    flagged = _flagged(spark, data_dir)
+    return baskets.net_sales_detail(cleaning.return_lines(flagged), _detail(spark, data_dir))
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which price each product had from when to when, and what sold in that time."""
+    return prices.product_price_history(_detail(spark, data_dir))
+
+
+def predict_repurchase(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
+    """The chance that each customer buys again within ``days``, as of the last sale date and ``days`` before it.
+
+    Each forecast is learned from what customers did in the ``days`` before its cutoff, so the
+    earlier one can be held against what happened since.
+    """
+    sales = _detail(spark, data_dir).where("customer_id IS NOT NULL AND order_date IS NOT NULL")
+    root = fresh_folder(spark, "purchases")
+    sinks.write_table(sales.select("customer_id", "invoice_no", "order_date").distinct(), root, "purchases")
+    purchases = read_table(spark, root, "purchases")
+    last = purchases.agg(F.max("order_date")).first()[0]
+    learned, tested, current = [last and last - timedelta(days=k * days) for k in (2, 1, 0)]
+    sinks.write_table(repurchase_model.customers_at(purchases, [learned, tested, current], days), root, "customers")
+    customers = read_table(spark, root, "customers")
+    forecasts = [
+        repurchase_model.with_probability(
+            customers.where(F.col("cutoff_date") == F.lit(before)), customers.where(F.col("cutoff_date") == F.lit(cutoff)))
+        for before, cutoff in ((learned, tested), (tested, current))]
+    known = F.when(F.col("cutoff_date") < F.lit(current), F.col("bought_again")).alias("bought_again")
+    earlier, now = [f.select("cutoff_date", "customer_id", "total_orders", known, "probability") for f in forecasts]
+    return earlier.union(now)
+
+
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products on at least 1% of all invoices, with support, confidence and lift."""
     return baskets.products_bought_together(_detail(spark, data_dir))
@@ -479,3 +515,10 @@ def refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted, _ = feed.ingest_feed_lines(_feed_lines(spark, data_dir))
     sinks.write_table(accepted, root, "feed_accepted")
     return refresh.refresh_changed_days(spark, read_table(spark, root, "feed_accepted"), root)
+
+
+def forget_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored warehouse without the identities of customers inactive for over a year; one row per table."""
+    root = fresh_folder(spark, "forgotten")
+    warehouse.build_warehouse(spark, read_invoice_lines(spark, data_dir), root)
+    return forget.forget_customers(spark, root)
