@@ -195,6 +195,15 @@ def test_word_model_is_a_distribution(spark, docs):
     assert (10**chances).sum() == pytest.approx(1, abs=1e-6)
 
 
+def test_url_filter_cascade_ends_for_keys_that_one_filter_confuses(spark):
+    confused = np.array([256, 257], np.uint64)
+    places = [url_filter.Bloom.places(confused, 64, 7, level) for level in range(5)]
+    assert any(set(at[:, 0]) != set(at[:, 1]) for at in places)
+    listed, other = [spark.createDataFrame([(int(key),)], "hash bigint") for key in confused]
+    levels = url_filter.build_cascade(listed, other)
+    assert url_filter.is_listed(levels, confused).tolist() == [True, False]
+
+
 def test_url_rules(spark):
     urls = ["http://WWW.Example.com/en/1", "http://a.example.com/en/", "http://example.com", "https://x.net/fr/?q", "http://net/de/", "no url", None]
     rules = spark.createDataFrame(url_filter.CRAWL_RULES, "host string, path string, verdict string")

@@ -8,6 +8,8 @@ The keys that occur in the corpus are known, so membership can be exact without
 first Bloom filter of a cascade holds the listed keys.  The corpus keys that it accepts wrongly
 go into a second filter, the listed keys that this one accepts wrongly into a third, and so on
 until no key is wrong.  A key is listed if the first filter that rejects it has an even number.
+Each filter hashes keys in its own way; else two keys that one small filter cannot tell apart
+would look the same to all later ones, and the cascade would never end.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstack.llm import tokens
 from tillstack.llm.tables import literal_table, stored
 from tillstack.sources.tables import read_table
 
@@ -30,25 +33,26 @@ MAX_FILTER_BYTES = 256 << 20
 
 @dataclass(frozen=True)
 class Bloom:
-    """A Bloom filter over 64-bit key hashes."""
+    """A Bloom filter over 64-bit key hashes; filters of different ``level`` err on different keys."""
 
     bits: np.ndarray
     hashes: int
+    level: int
 
     @staticmethod
-    def places(keys: np.ndarray, size: int, hashes: int) -> np.ndarray:
+    def places(keys: np.ndarray, size: int, hashes: int, level: int) -> np.ndarray:
         """The bit numbers of every key, one row per hash function."""
-        keys = keys.astype(np.uint64)
+        keys = tokens.mixed(keys.astype(np.uint64) + np.uint64(level))
         step = (keys >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1)
         return np.stack([(keys + np.uint64(k) * step) >> np.uint64(8) for k in range(hashes)]) % np.uint64(size)
 
     def holds(self, keys: np.ndarray) -> np.ndarray:
-        at = Bloom.places(keys, len(self.bits) * 64, self.hashes)
+        at = Bloom.places(keys, len(self.bits) * 64, self.hashes, self.level)
         found = self.bits[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63)) & np.uint64(1)
         return found.all(axis=0)
 
 
-def build_bloom(keys: DataFrame, count: int, error: float) -> Bloom:
+def build_bloom(keys: DataFrame, count: int, error: float, level: int) -> Bloom:
     """A filter over the column ``hash``; tasks set bits, and Spark merges them by word."""
     size = 64 * math.ceil(max(count, 1) * -math.log(error) / math.log(2) ** 2 / 64)
     if size // 8 > MAX_FILTER_BYTES:
@@ -57,13 +61,13 @@ def build_bloom(keys: DataFrame, count: int, error: float) -> Bloom:
 
     def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            at = np.unique(Bloom.places(batch["hash"].to_numpy(), size, hashes)).astype(np.int64)
+            at = np.unique(Bloom.places(batch["hash"].to_numpy(), size, hashes, level)).astype(np.int64)
             yield pd.DataFrame({"word": at >> 6, "bits": np.left_shift(np.int64(1), at & 63)})
 
     merged = keys.mapInPandas(words, "word bigint, bits bigint").groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas()
     bits = np.zeros(size // 64, dtype=np.uint64)
     bits[merged["word"].to_numpy()] = merged["bits"].to_numpy().astype(np.int64).view(np.uint64)
-    return Bloom(bits, hashes)
+    return Bloom(bits, hashes, level)
 
 
 def build_cascade(listed: DataFrame, others: DataFrame, error: float = 0.01) -> list[Bloom]:
@@ -71,7 +75,7 @@ def build_cascade(listed: DataFrame, others: DataFrame, error: float = 0.01) ->
     levels: list[Bloom] = []
     inside, outside = listed, others
     while count := inside.count():
-        level = build_bloom(inside, count, error)
+        level = build_bloom(inside, count, error, len(levels))
         levels.append(level)
         wrong = stored(outside.where(listed_in([[level]])(F.array("hash"))[0] > 0), "filter-errors")
         inside, outside = wrong, inside
