@@ -44,6 +44,11 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     assert sorted(re.findall(r"(\w+):", schema)) == ["invoice_no", "quantity", "stock_code", "unit_price"]
 
 
+def test_stored_sales_are_deduplicated_without_precomputed_columns(spark, small_dir):
+    sales, returns, _ = cleaning.split_detail(jobs.raw_lines(spark, small_dir))
+    assert "day_of_week" not in plan(sales) and "day_of_week" in plan(returns)
+
+
 def test_return_filter_reaches_the_scan_side_of_the_dedup(spark, small_dir):
     text = plan(jobs.return_lines(spark, small_dir))
     assert text.rfind("StartsWith(invoice_no") > text.rfind("Exchange")
