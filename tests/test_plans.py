@@ -49,6 +49,11 @@ def test_stored_sales_are_deduplicated_without_precomputed_columns(spark, small_
     assert "day_of_week" not in plan(sales) and "day_of_week" in plan(returns)
 
 
+def test_product_sums_stay_out_of_the_distinct_counts(spark, small_dir):
+    expands = [line for line in plan(jobs.product_summary(spark, small_dir)).splitlines() if "Expand [" in line]
+    assert expands and not any("unit_price" in line or "quantity" in line for line in expands)
+
+
 def test_return_filter_reaches_the_scan_side_of_the_dedup(spark, small_dir):
     text = plan(jobs.return_lines(spark, small_dir))
     assert text.rfind("StartsWith(invoice_no") > text.rfind("Exchange")
