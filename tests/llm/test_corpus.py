@@ -142,6 +142,22 @@ def test_a_crowd_of_edited_copies_is_grouped_like_all_pairs(spark, small, monkey
     assert got == {i: group.index(g) for i, g in enumerate(group)}
 
 
+def test_a_crowd_of_unlike_copies_takes_few_passes(spark, monkeypatch):
+    """Invented texts alike by less than the limit stay apart, and their number adds no passes."""
+    monkeypatch.setattr(near_dedup, "band_buckets", lambda texts: [np.zeros(1, np.int64)] * len(texts))
+    write, passes = near_dedup.stored, []
+    monkeypatch.setattr(near_dedup, "stored", lambda df, purpose: passes.append(purpose) or write(df, purpose))
+    rng = random.Random(3)
+    base = sentence(rng, 200).split()
+    texts = []
+    for k in range(150):
+        edited = set(rng.sample(range(200), 5))
+        texts.append((k, " ".join(f"edit{k}x{i}" if i in edited else word for i, word in enumerate(base))))
+    groups = near_dedup.near_groups(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert groups.select("root").distinct().count() > 100
+    assert len(passes) < 20
+
+
 def test_dropping_near_copies_keeps_columns_of_any_name(spark):
     text = sentence(random.Random(5), 60)
     rows = [(1, text, "a", "b", 1), (2, text + " end", "c", "d", 2), (3, None, "e", "f", 3), (4, "other words", "g", "h", 4), (4, "other words", "g", "h", 4)]

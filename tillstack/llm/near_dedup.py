@@ -6,13 +6,12 @@ first arrival at each register signs the text.  Later arrivals cannot win once e
 has an earlier one, so each text stops early.  Two texts agree in a register with a probability
 equal to their probability Jaccard similarity.
 
-Texts that agree in a whole band of registers share a bucket.  All texts of a bucket are compared
-with its leader, the text that has most company in all buckets.  Two texts of which one is unlike
-the leader can only be similar if they share a run that the leader lacks, save for some that are
-shorter than the leader.  So the texts of an open bucket move to buckets of such runs, each text's
-rarest being enough, and the shorter ones to one of their own.  This goes on until no bucket
-holds two groups: copies are never compared all with all, and no pair that shares a band stays
-unexamined unless its texts are in one group already or cannot be similar.
+Texts that agree in a whole band of registers share a bucket.  All texts of a bucket are first
+compared with its leader, the text that has most company in all buckets; that joins most copies.
+In a bucket that still holds several groups, every text outside the largest is then compared with
+all others.  So no pair that shares a band stays unexamined unless its texts are in one group
+already.  Where a bucket holds many texts alike by less than the limit, this takes time in
+proportion to the square of their number, in blocks of bounded size that are spread over all tasks.
 """
 
 from __future__ import annotations
@@ -32,10 +31,10 @@ RUN_WORDS = 5
 SIMILARITY = 0.8
 # At similarity 0.8 a pair shares no band once in 150,000 times.
 BANDS, BAND_REGISTERS = 30, 5
-# Buckets of up to so many texts are compared pair by pair after the first round, which links most copies.
-SMALL_BUCKET = 64
-# Runs are counted in so many slots to tell common ones from rare ones.
-SLOT_BITS = 18
+# Larger buckets are split into blocks of about so many texts and bytes, compared two by two.
+SMALL_BUCKET, BLOCK_BYTES = 512, 1 << 22
+# So many different runs are looked at together when texts of a block are compared.
+STRIP_RUNS = 4096
 PIECE_BYTES = 1 << 20
 
 
@@ -128,114 +127,101 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(max(weighted, both.mean()))
 
 
-def slots(runs: np.ndarray) -> np.ndarray:
-    """The slot in which each run is counted."""
-    return (runs >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-
-
-def slot_levels(texts: DataFrame) -> np.ndarray:
-    """For every slot how common its runs are in ``texts``, from 0 to 255 by the logarithm of their number.
-
-    The table has the same small size for any number of texts.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << SLOT_BITS, np.int64)
-        for batch in batches:
-            for _, data, ends in tokens.text_pieces(batch.column("text"), PIECE_BYTES):
-                total += np.bincount(slots(weighted_runs(data, ends)[1]), minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["slot", "runs"])
-
-    counted = texts.select("text").mapInArrow(count, "slot int, runs bigint").groupBy("slot").agg(F.sum("runs").alias("runs"))
-    table = counted.toArrow()
-    levels = np.zeros(1 << SLOT_BITS, np.uint8)
-    levels[table["slot"].to_numpy()] = np.minimum(8 * np.log2(1 + table["runs"].to_numpy()), 255)
-    return levels
-
-
-def runs_beyond(
-        text: tuple[np.ndarray, np.ndarray], leader: np.ndarray, levels: np.ndarray) -> tuple[int, float, np.ndarray]:
-    """(number of runs shared with ``leader``, their part of the text's weight, other runs).
-
-    Of the other runs only the rarest by ``levels`` are returned, just over a fifth of the text.
-    Two similar texts that share any run beyond the leader share one of these, because they have at
-    least four fifths of either text in common.  This holds for any order that all texts follow;
-    with the rarest first, a passage common to many texts brings few of them together.
-    """
-    runs, counts = text
-    inside = np.isin(runs, leader, assume_unique=True)
-    other, weights = runs[~inside], counts[~inside] / max(counts.sum(), 1)
-    order = np.lexsort((other, levels[slots(other)]))
-    other, weights = other[order], weights[order]
-    spare = 1 - SIMILARITY + 1e-9
-    by_weight = np.searchsorted(np.cumsum(weights), spare, "right") + 1
-    return int(inside.sum()), float(1 - weights.sum()), other[: max(int(spare * len(runs)) + 1, by_weight)]
-
-
-COMPARED = (
-    "a binary, b binary, more boolean, alike boolean, runs int, shared int, inside double, repeats boolean, "
-    "beyond array<bigint>")
+def text_runs(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """(distinct run hashes, their counts) of every text."""
+    out = []
+    for _, data, ends in tokens.text_pieces(texts, PIECE_BYTES):
+        text, runs, counts = weighted_runs(data, ends)
+        cuts = np.searchsorted(text, np.arange(len(ends) + 1))
+        out += [(runs[i:j], counts[i:j]) for i, j in zip(cuts, cuts[1:])]
+    return out
 
 
-def compared_pairs(pairs: DataFrame, texts: DataFrame, levels: np.ndarray) -> DataFrame:
-    """``pairs`` (a, b, more) with whether their texts are ``alike``; ``texts`` has (key, text).
-
-    Where ``more`` is true, the other columns tell how text ``b`` differs from its leader ``a``.
-    """
+def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose texts are similar; ``texts`` has (key, text)."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = []
-            for name in ("text_a", "text_b"):
-                side = []
-                for _, data, ends in tokens.text_pieces(batch.column(name), PIECE_BYTES):
-                    text, runs, counts = weighted_runs(data, ends)
-                    cuts = np.searchsorted(text, np.arange(len(ends) + 1))
-                    side += [(runs[i:j], counts[i:j]) for i, j in zip(cuts, cuts[1:])]
-                sides.append(side)
-            rows = []
-            for a, b, more in zip(*sides, batch.column("more").to_pylist()):
-                shared, inside, beyond = runs_beyond(b, a[0], levels) if more else (0, 0.0, b[0][:0])
-                rows.append((similarity(a, b) >= SIMILARITY, len(b[0]), shared, inside, bool((b[1] > 1).any()), beyond.view(np.int64)))
-            types = [pa.bool_(), pa.int32(), pa.int32(), pa.float64(), pa.bool_(), pa.list_(pa.int64())]
-            columns = [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(types)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(name) for name in ("a", "b", "more")] + columns,
-                ["a", "b", "more", "alike", "runs", "shared", "inside", "repeats", "beyond"])
+            sides = zip(text_runs(batch.column("text_a")), text_runs(batch.column("text_b")))
+            alike = pa.array([similarity(a, b) >= SIMILARITY for a, b in sides], pa.bool_())
+            yield batch.select(["a", "b"]).filter(alike)
 
     with_a = pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
     with_both = with_a.join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
-    return with_both.select("a", "b", "more", "text_a", "text_b").mapInArrow(compare, COMPARED)
+    return with_both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a binary, b binary")
 
 
-def split_circles(compared: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What is left to examine among texts compared with the same leader.
+def possible_pairs(texts: list[tuple[np.ndarray, np.ndarray]], rows: np.ndarray) -> np.ndarray:
+    """For each text of ``rows`` and each text, whether the two can be similar.
 
-    Returns new buckets (bucket, key) and single pairs (a, b).  With similarity 0.8, two texts of
-    m and n distinct runs share at least 4/9 (m + n).  If neither has that many in common with the
-    leader and each other at once, they share a run beyond it and meet in that run's bucket.  Else
-    the ``reach`` of each, 9/4 of what it shares with the leader less its own runs, covers the
-    other's size; such texts go to one more bucket.  Weights of repeated runs escape this rule, so
-    texts that repeat runs and lie within the leader by weight are paired with the others there.
+    Exact for texts that repeat no run.  For others the part of either text's weight in runs of the
+    other bounds their weighted similarity from above.
     """
-    circle = compared.where("more").join(roots.select(F.col("key").alias("b"), "root"), "b").join(
-        roots.select(F.col("key").alias("a"), F.col("root").alias("leader_root")), "a")
-    circle = circle.withColumn("reach", 9 * F.col("shared") / 4 - F.col("runs")).withColumn("outside", F.expr("root <> leader_root"))
-    still = circle.groupBy("a").agg(
-        F.min("root").alias("low"), F.max("root").alias("high"), F.min("runs").alias("shortest")).where("low < high")
-    circle = stored(circle.join(still.select("a", "shortest"), "a"), "open-circles")
-    by_run = circle.select("a", "b", F.explode("beyond").alias("run")).select(
-        F.xxhash64("a", "run").alias("bucket"), F.col("b").alias("key"))
-    far = circle.where("outside AND reach >= shortest").groupBy("a").agg(
-        F.max("reach").alias("longest"), F.min("runs").alias("least"))
-    shorter = circle.join(far, "a").where("(outside AND reach >= shortest) OR (runs <= longest AND reach >= least)").select(
-        F.xxhash64("a").alias("bucket"), F.col("b").alias("key"))
-    within = circle.where(F.col("inside") >= SIMILARITY - 1e-9).select("a", "b", "root", "repeats")
-    other = within.select("a", F.col("b").alias("other"), F.col("root").alias("other_root"))
-    pairs = within.where("repeats").join(other, "a").where("root <> other_root").select(
-        F.least("b", "other").alias("a"), F.greatest("b", "other").alias("b")).distinct()
-    return by_run.union(shorter), pairs
+    sizes = np.array([len(runs) for runs, _ in texts])
+    repeats = np.array([bool((counts > 1).any()) for _, counts in texts])
+    owner = np.repeat(np.arange(len(texts)), sizes)
+    weights = np.concatenate([counts / max(counts.sum(), 1) for _, counts in texts])
+    _, number, times = np.unique(np.concatenate([runs for runs, _ in texts]), return_inverse=True, return_counts=True)
+    # Runs of a single text are shared by no pair.
+    common = times[number] > 1
+    owner, weights, number = owner[common], weights[common], (np.cumsum(times > 1) - 1)[number[common]]
+    order = np.argsort(number, kind="stable")
+    owner, weights, number = owner[order], weights[order], number[order]
+    shared, inside, covered = np.zeros((3, len(rows), len(texts)), np.float32)
+    for low in range(0, int((times > 1).sum()), STRIP_RUNS):
+        part = slice(*np.searchsorted(number, [low, low + STRIP_RUNS]))
+        place = owner[part], number[part] - low
+        has = np.zeros((len(texts), STRIP_RUNS), np.float32)
+        has[place] = 1
+        shared += has[rows] @ has.T
+        if repeats.any():
+            weighted = np.zeros_like(has)
+            weighted[place] = weights[part]
+            inside += weighted[rows] @ has.T
+            covered += has[rows] @ weighted.T
+    possible = shared >= (SIMILARITY - 1e-6) * (sizes[rows][:, None] + sizes - shared)
+    return possible | ((repeats[rows][:, None] | repeats) & (np.minimum(inside, covered) >= SIMILARITY - 1e-4))
+
+
+def joining_links(texts: list[tuple[np.ndarray, np.ndarray]], groups: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of similar texts, just enough to join all of the numbered ``groups`` that such pairs connect."""
+    rows = np.flatnonzero(groups != np.bincount(groups).argmax())
+    if not len(rows):
+        return []
+    groups, links = groups.copy(), []
+    for row, possible in zip(rows, possible_pairs(texts, rows)):
+        while len(others := np.flatnonzero(possible & (groups != groups[row]))):
+            other = others[0]
+            possible[other] = False
+            if similarity(texts[row], texts[other]) >= SIMILARITY:
+                links.append((row, other))
+                groups[groups == groups[other]] = groups[row]
+    return links
+
+
+def links_within(members: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) between the groups of ``roots`` that similar texts of one bucket connect."""
+    placed = members.join(roots.select("key", "root"), "key")
+    several = placed.groupBy("bucket").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"),
+        F.sum("bytes").alias("bytes"), F.bit_xor(F.xxhash64("key")).alias("texts")).where("low < high")
+    # Texts that meet in several bands are compared once if they are the same ones each time.
+    several = several.groupBy("texts", "size", "bytes").agg(F.min("bucket").alias("bucket")).select(
+        "bucket", F.ceil(F.greatest(F.col("size") / SMALL_BUCKET, F.col("bytes") / BLOCK_BYTES)).cast("int").alias("blocks"))
+    placed = placed.select("bucket", "key", "root").join(several, "bucket").withColumn(
+        "block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
+    placed = stored(placed.withColumn("other", F.explode(F.expr(
+        "IF(blocks = 1, array(0), filter(sequence(0, blocks - 1), other -> other <> block))"))), "open-buckets")
+
+    def search(block: pa.Table) -> pa.Table:
+        root = block.column("root").combine_chunks()
+        groups = root.dictionary_encode().indices.to_numpy()
+        links = joining_links(text_runs(block.column("text").combine_chunks()), groups) if groups.any() else []
+        sides = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table([root.take(pa.array(side)) for side in sides], ["a", "b"])
+
+    both = placed.select("bucket", "key", "root", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
+    return both.join(texts, "key").groupBy("bucket", "one", "two").applyInArrow(search, "a binary, b binary")
 
 
 def merge_links(roots: DataFrame, links: DataFrame) -> DataFrame:
@@ -268,48 +254,26 @@ def near_groups(docs: DataFrame) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), pa.array(band_buckets(batch.column("text")), pa.list_(pa.int64()))], ["key", "buckets"])
+                [batch.column("key"), batch.column("bytes"), pa.array(band_buckets(batch.column("text")), pa.list_(pa.int64()))],
+                ["key", "bytes", "buckets"])
 
-    signed = docs.select(key.alias("key"), "text").mapInArrow(sign, "key binary, buckets array<bigint>")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes")
+    signed = docs.select(key.alias("key"), size, "text").mapInArrow(sign, "key binary, bytes int, buckets array<bigint>")
     signed = stored(signed.dropDuplicates(["key"]), "signed-texts")
-    members = signed.select(F.explode(F.array_distinct("buckets")).alias("bucket"), "key")
+    members = signed.select(F.explode(F.array_distinct("buckets")).alias("bucket"), "key", "bytes")
     crowded = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(members.join(crowded, "bucket"), "crowded-buckets")
-    # Leaders follow one order throughout, so each round's first leader comes after the last round's.
     roots = stored(members.groupBy("key").agg(F.sum("size").alias("company")).withColumn("root", F.col("key")), "group-roots")
-    members = members.select("bucket", "key")
     texts = stored(
         docs.select(key.alias("key"), "text").join(roots.select("key"), "key", "left_semi").dropDuplicates(["key"]),
         "candidate-texts")
 
-    levels = slot_levels(texts)
-    single, small = None, 0
-    while True:
-        placed = members.join(roots, "key")
-        several = placed.groupBy("bucket").agg(
-            F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"),
-            F.max(F.struct("company", "key")).alias("first")).where("low < high")
-        placed = stored(
-            placed.select("bucket", "key", "root").join(several.select("bucket", "size", F.col("first.key").alias("leader")), "bucket"),
-            "open-buckets")
-        few = placed.where(F.col("size") <= small).select("bucket", "key", "root")
-        other = few.select("bucket", F.col("key").alias("other"), F.col("root").alias("other_root"))
-        pairs = few.join(other, "bucket").where("root < other_root").select(
-            F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b"), F.lit(False).alias("more"))
-        led = placed.where((F.col("size") > small) & (F.col("key") != F.col("leader")))
-        pairs = pairs.union(led.select(F.col("leader").alias("a"), F.col("key").alias("b"), (F.col("size") > 2).alias("more")))
-        if single is not None:
-            pairs = pairs.union(single.withColumn("more", F.lit(False)))
-        pairs = stored(pairs.groupBy("a", "b").agg(F.max("more").alias("more")), "candidate-pairs")
-        if pairs.isEmpty():
-            return roots.select("key", "root")
-        compared = stored(compared_pairs(pairs, texts, levels), "compared-pairs")
-        ends = compared.where("alike").select("a", "b")
-        for side in ("a", "b"):
-            ends = ends.join(roots.select(F.col("key").alias(side), "root"), side).drop(side).withColumnRenamed("root", side)
-        roots = merge_links(roots, stored(ends.select("a", "b").where("a <> b").distinct(), "group-links"))
-        members, single = split_circles(compared, roots)
-        small = SMALL_BUCKET
+    leaders = members.join(roots, "key").groupBy("bucket").agg(F.max(F.struct("company", "key")).alias("first"))
+    pairs = members.join(leaders, "bucket").select(F.col("first.key").alias("a"), F.col("key").alias("b")).where("a <> b")
+    roots = merge_links(roots, stored(similar_pairs(pairs.distinct(), texts), "group-links"))
+    # In a bucket of two the leader has met everyone.
+    links = links_within(members.where("size > 2").select("bucket", "key", "bytes"), roots, texts)
+    return merge_links(roots, stored(links.distinct(), "group-links")).select("key", "root")
 
 
 def group_documents(docs: DataFrame) -> DataFrame:
