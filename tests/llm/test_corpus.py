@@ -158,6 +158,13 @@ def test_a_crowd_of_unlike_copies_takes_few_passes(spark, monkeypatch):
     assert len(passes) < 20
 
 
+def test_only_texts_with_company_are_moved(spark):
+    rows = spark.range(5000).select(F.unhex(F.md5(F.col("id").cast("string"))).alias("key"), "id")
+    found = {r["id"] for r in near_dedup.likely_rows(rows, rows.where("id % 50 = 0")).collect()}
+    assert found >= set(range(0, 5000, 50))
+    assert len(found) < 110
+
+
 def test_dropping_near_copies_keeps_columns_of_any_name(spark):
     text = sentence(random.Random(5), 60)
     rows = [(1, text, "a", "b", 1), (2, text + " end", "c", "d", 2), (3, None, "e", "f", 3), (4, "other words", "g", "h", 4), (4, "other words", "g", "h", 4)]

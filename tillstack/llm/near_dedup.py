@@ -35,6 +35,8 @@ BANDS, BAND_REGISTERS = 30, 5
 SMALL_BUCKET, BLOCK_BYTES = 512, 1 << 22
 # So many different runs are looked at together when texts of a block are compared.
 STRIP_RUNS = 4096
+# Candidate texts are marked in so many bits (2 MB), in pages of 4 KB as Spark's bitmap functions make them.
+MARK_BITS, PAGE_BITS = 1 << 24, 1 << 15
 PIECE_BYTES = 1 << 20
 
 
@@ -244,6 +246,22 @@ def merge_links(roots: DataFrame, links: DataFrame) -> DataFrame:
     return roots
 
 
+def likely_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of ``rows`` whose ``key`` is in ``keys``, and few others.
+
+    Every key marks one bit of a table of fixed size, so rows are dropped where they are read and
+    their texts need no shuffle.  The more keys there are, the more other rows remain.
+    """
+    mark = F.pmod(F.xxhash64("key"), F.lit(MARK_BITS))
+    page, bit = F.floor(mark / PAGE_BITS), (mark % PAGE_BITS).cast("int")
+    # Spark numbers pages and the values in them from 1.
+    pages = keys.select((mark + 1).alias("mark")).groupBy(F.bitmap_bucket_number("mark").alias("page")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1
+    return rows.join(F.broadcast(pages), page + 1 == F.col("page")).where(marked).select(rows.columns)
+
+
 def near_groups(docs: DataFrame) -> DataFrame:
     """(key, root) for every text that has a near copy: equal roots mean one group.
 
@@ -264,9 +282,8 @@ def near_groups(docs: DataFrame) -> DataFrame:
     crowded = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(members.join(crowded, "bucket"), "crowded-buckets")
     roots = stored(members.groupBy("key").agg(F.sum("size").alias("company")).withColumn("root", F.col("key")), "group-roots")
-    texts = stored(
-        docs.select(key.alias("key"), "text").join(roots.select("key"), "key", "left_semi").dropDuplicates(["key"]),
-        "candidate-texts")
+    texts = likely_rows(docs.select(key.alias("key"), "text"), roots)
+    texts = stored(texts.join(roots.select("key"), "key", "left_semi").dropDuplicates(["key"]), "candidate-texts")
 
     leaders = members.join(roots, "key").groupBy("bucket").agg(F.max(F.struct("company", "key")).alias("first"))
     pairs = members.join(leaders, "bucket").select(F.col("first.key").alias("a"), F.col("key").alias("b")).where("a <> b")
