@@ -79,3 +79,22 @@ def test_hot_copy_group_keeps_the_right_survivor(spark):
     assert kept.count() == 6000
     survivor = kept.filter(F.col("invoice_no") == "1").collect()
     assert len(survivor) == 1 and survivor[0]["quantity"] == 2 and survivor[0]["unit_price"] == Decimal("9.000")
+
+
+def test_crowded_invoices_are_deduplicated_like_others(spark, monkeypatch):
+    # Made-up lines: invoice "1" and the missing invoice number are crowded, the others are not.
+    rows = [(no, f"P{i % 5}", None, 9 - i % 9, "2023-01-01 10:00:00", Decimal("1.000"), i % 3, "UK") + (None,) * 6
+            for i in range(900) for no in ("1", None, str(2 + i % 300))]
+    raw = spark.createDataFrame(rows, RAW_SCHEMA).repartition(8)
+    usual = cleaning.dedup_lines(raw).collect()
+    monkeypatch.setattr(cleaning, "CROWDED_LINES", 100)
+    crowded = cleaning.dedup_lines(raw).collect()
+    assert sorted(map(str, crowded)) == sorted(map(str, usual))
+    assert len(usual) == len({r[:2] for r in rows})
+
+
+def test_input_tasks_do_not_sort_the_usual_lines(spark, small_dir):
+    lines = plan(jobs.dedup_lines(spark, small_dir)).splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "REPARTITION_BY_COL" in line)
+    scan = next(i for i, line in enumerate(lines) if i > exchange and "FileScan" in line)
+    assert not any("Sort [" in line for line in lines[exchange:scan])
