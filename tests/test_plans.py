@@ -98,3 +98,8 @@ def test_input_tasks_do_not_sort_the_usual_lines(spark, small_dir):
     exchange = next(i for i, line in enumerate(lines) if "REPARTITION_BY_COL" in line)
     scan = next(i for i, line in enumerate(lines) if i > exchange and "FileScan" in line)
     assert not any("Sort [" in line for line in lines[exchange:scan])
+
+
+@pytest.mark.parametrize("name", ["customer_summary"])
+def test_sales_read_several_times_are_cleaned_once(spark, small_dir, name):
+    assert "WindowGroupLimit" not in plan(getattr(jobs, name)(spark, small_dir))
