@@ -100,6 +100,6 @@ def test_input_tasks_do_not_sort_the_usual_lines(spark, small_dir):
     assert not any("Sort [" in line for line in lines[exchange:scan])
 
 
-@pytest.mark.parametrize("name", ["customer_summary"])
+@pytest.mark.parametrize("name", ["customer_summary", "products_bought_together"])
 def test_sales_read_several_times_are_cleaned_once(spark, small_dir, name):
     assert "WindowGroupLimit" not in plan(getattr(jobs, name)(spark, small_dir))
