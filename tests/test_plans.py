@@ -103,3 +103,8 @@ def test_input_tasks_do_not_sort_the_usual_lines(spark, small_dir):
 @pytest.mark.parametrize("name", ["customer_summary", "products_bought_together"])
 def test_sales_read_several_times_are_cleaned_once(spark, small_dir, name):
     assert "WindowGroupLimit" not in plan(getattr(jobs, name)(spark, small_dir))
+
+
+def test_lines_are_sorted_by_a_number_first(spark, small_dir):
+    sorts = [line for line in plan(jobs.dedup_lines(spark, small_dir)).splitlines() if "Sort [" in line]
+    assert any("Sort [_place" in line for line in sorts)
