@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillstack import jobs
-from tillstack.operators import cleaning, segmentation
+from tillstack.operators import cleaning, segmentation, summaries
 from tillstack.schema import RAW_SCHEMA
 
 LAZY_JOBS = [
@@ -108,3 +108,16 @@ def test_sales_read_several_times_are_cleaned_once(spark, small_dir, name):
 def test_lines_are_sorted_by_a_number_first(spark, small_dir):
     sorts = [line for line in plan(jobs.dedup_lines(spark, small_dir)).splitlines() if "Sort [" in line]
     assert any("Sort [_place" in line for line in sorts)
+
+
+@pytest.mark.parametrize("name", ["customer_summary", "product_summary", "daily_summary"])
+def test_tasks_that_read_sales_do_not_hold_pairs(spark, small_dir, scratch, name):
+    jobs.sales_detail(spark, small_dir).write.parquet(scratch + "/sales")
+    sales = spark.read.parquet(scratch + "/sales")
+    given = {} if name == "product_summary" else {"invoices": summaries.invoice_rollup(sales)}
+    lines = plan(getattr(summaries, name)(sales, parts=3, **given)).splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "REPARTITION_BY_NUM" in line]
+    assert exchanges
+    for i in exchanges:
+        scan = next(k for k in range(i, len(lines)) if "FileScan" in lines[k])
+        assert not any("Aggregate" in line for line in lines[i:scan])

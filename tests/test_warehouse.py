@@ -50,6 +50,19 @@ def test_build_writes_every_table_with_expected_rows(spark, small_dir, built):
     )
 
 
+def test_shared_invoice_rows_give_the_same_summaries(spark, small_dir):
+    # Made-up gaps: some sales lack their product, country, day or invoice number.
+    gaps = {name: F.when(F.crc32(F.concat_ws(" ", F.lit(name), "invoice_no", "stock_code")) % 50 != 0, F.col(name)).alias(name)
+            for name in ("stock_code", "country", "order_date", "invoice_no")}
+    detail = jobs.sales_detail(spark, small_dir)
+    sales = detail.select(*[gaps.get(name, name) for name in detail.columns]).localCheckpoint()
+    shared, invoices = {"parts": 3}, {"invoices": summaries.invoice_rollup(sales)}
+    for summary, given in ((summaries.customer_summary, shared | invoices), (summaries.product_summary, shared),
+                           (summaries.daily_summary, shared | invoices), (summaries.country_summary, invoices)):
+        got, want = (sorted(map(tuple, df.collect()), key=repr) for df in (summary(sales, **given), summary(sales)))
+        assert got == want, summary.__name__
+
+
 def test_summary_totals_reconcile(spark, built):
     root, _ = built
     fact = read_table(spark, root, "dwd_retail_detail")

@@ -17,15 +17,18 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from tillstack.operators.cleaning import split_detail
 from tillstack.operators.metrics import monthly_trend, repurchase_rate, top_products
 from tillstack.operators.quality import check_row_counts, monthly_row_counts, source_profile
 from tillstack.operators.segmentation import rfm_segments
 from tillstack.operators.summaries import (
+    counting_parts,
     country_summary,
     customer_summary,
     daily_summary,
+    invoice_rollup,
     product_summary,
 )
 from tillstack.schema import DETAIL_COLUMNS, LAYERS
@@ -122,15 +125,20 @@ def clean_detail_layer(spark: SparkSession, ods: DataFrame, root: str, by_day: b
 
 def build_summary_layer(spark: SparkSession, detail: DataFrame, root: str) -> dict[str, DataFrame]:
     """Store the four summary tables of a sales fact table; returns them as stored."""
+    parts = counting_parts(detail)
+    invoices = invoice_rollup(detail).persist(StorageLevel.MEMORY_AND_DISK)
     out = {}
-    for name, op in (
-        ("dws_user", customer_summary),
-        ("dws_product", product_summary),
-        ("dws_daily", daily_summary),
-        ("dws_country", country_summary),
-    ):
-        write_table(op(detail), root, name)
-        out[name] = register_view(read_table(spark, root, name), name)
+    try:
+        for name, summary in (
+            ("dws_user", customer_summary(detail, invoices, parts)),
+            ("dws_product", product_summary(detail, parts)),
+            ("dws_daily", daily_summary(detail, invoices, parts)),
+            ("dws_country", country_summary(detail, invoices)),
+        ):
+            write_table(summary, root, name)
+            out[name] = register_view(read_table(spark, root, name), name)
+    finally:
+        invoices.unpersist()
     return out
 
 
