@@ -292,3 +292,21 @@ def test_operators_take_empty_tables(empty):
     assert exact_dedup.exact_groups(texts).count() == 0
     assert substring_dedup.cut_repeats(texts).count() == 0
     assert language_model.score_texts(texts, language_model.train(texts)).count() == 0
+
+
+def test_only_candidate_texts_are_shuffled(spark, scratch):
+    # Made-up texts, of which every tenth is looked for; no table but the marks may be broadcast.
+    spark.range(1000).selectExpr("CAST(id AS STRING) AS key", "repeat(id, 9) AS text").write.parquet(scratch + "/texts")
+    spark.range(0, 1000, 10).selectExpr("CAST(id AS STRING) AS key").write.parquet(scratch + "/keys")
+    texts, keys = (spark.read.parquet(f"{scratch}/{name}") for name in ("texts", "keys"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = near_dedup.texts_of(texts, keys)
+        lines = found._jdf.queryExecution().executedPlan().toString().splitlines()
+        assert sorted(r["text"] for r in found.collect()) == sorted(str(i) * 9 for i in range(0, 1000, 10))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "text:string" in line)
+    above = [line for line in lines[:scan] if "Exchange hashpartitioning" in line or "BroadcastHashJoin" in line]
+    assert "BroadcastHashJoin" in above[-1]

@@ -262,6 +262,12 @@ def likely_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(pages), page + 1 == F.col("page")).where(marked).select(rows.columns)
 
 
+def texts_of(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row of ``texts`` (key, text) for each of the distinct ``keys``."""
+    # Spark would move a semi join below the marks, and so shuffle all texts.
+    return likely_rows(texts, keys).join(keys.select("key"), "key").dropDuplicates(["key"])
+
+
 def near_groups(docs: DataFrame) -> DataFrame:
     """(key, root) for every text that has a near copy: equal roots mean one group.
 
@@ -282,8 +288,7 @@ def near_groups(docs: DataFrame) -> DataFrame:
     crowded = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(members.join(crowded, "bucket"), "crowded-buckets")
     roots = stored(members.groupBy("key").agg(F.sum("size").alias("company")).withColumn("root", F.col("key")), "group-roots")
-    texts = likely_rows(docs.select(key.alias("key"), "text"), roots)
-    texts = stored(texts.join(roots.select("key"), "key", "left_semi").dropDuplicates(["key"]), "candidate-texts")
+    texts = stored(texts_of(docs.select(key.alias("key"), "text"), roots), "candidate-texts")
 
     leaders = members.join(roots, "key").groupBy("bucket").agg(F.max(F.struct("company", "key")).alias("first"))
     pairs = members.join(leaders, "bucket").select(F.col("first.key").alias("a"), F.col("key").alias("b")).where("a <> b")
